@@ -41,13 +41,21 @@ def _same(a, b, rel=1e-9, abs_=1e-9) -> bool:
     return a == b
 
 
-def assert_frames_match(spark_df, expected: pd.DataFrame, key, rel=1e-9, abs_=1e-9):
+def _sorted(frame: pd.DataFrame, key, full_sort: bool) -> pd.DataFrame:
+    if not full_sort:
+        return frame.sort_values(key, na_position="first").reset_index(drop=True)
+    text = frame.map(lambda v: "" if _norm(v) is None else (f"{float(v):.6e}" if isinstance(v, float) else str(v)))
+    order = text.sort_values(key + [c for c in frame.columns if c not in key]).index
+    return frame.loc[order].reset_index(drop=True)
+
+
+def assert_frames_match(spark_df, expected: pd.DataFrame, key, rel=1e-9, abs_=1e-9, full_sort=False):
     key = [key] if isinstance(key, str) else list(key)
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), (len(got), len(expected))
-    got = got.sort_values(key, na_position="first").reset_index(drop=True)
-    exp = expected.sort_values(key, na_position="first").reset_index(drop=True)
+    got = _sorted(got, key, full_sort)
+    exp = _sorted(expected, key, full_sort)
     bad = []
     for c in got.columns:
         for i, (x, y) in enumerate(zip(got[c].tolist(), exp[c].tolist())):
@@ -58,5 +66,5 @@ def assert_frames_match(spark_df, expected: pd.DataFrame, key, rel=1e-9, abs_=1e
     assert not bad, bad
 
 
-def assert_matches_sql(spark_df, sql: str, data_dir: str, key, rel=1e-9, abs_=1e-9):
-    assert_frames_match(spark_df, duckdb_frame(sql, data_dir), key, rel, abs_)
+def assert_matches_sql(spark_df, sql: str, data_dir: str, key, rel=1e-9, abs_=1e-9, full_sort=False):
+    assert_frames_match(spark_df, duckdb_frame(sql, data_dir), key, rel, abs_, full_sort)
