@@ -16,8 +16,12 @@ HASH_RANGE = 2**32
 
 
 def seeded_hash(seed, key: Column) -> Column:
-    """md5-based hash of ``'<seed>:<key>'`` in ``[0, 2**32)``, as a long."""
-    text = F.concat(F.lit(f"{seed}:"), key.cast("string"))
+    """md5-based hash of ``'<seed>:<key>'`` in ``[0, 2**32)``, as a long.
+
+    ``seed`` is a Python value or a column (for one hash per row and seed).
+    """
+    prefix = F.concat(seed.cast("string"), F.lit(":")) if isinstance(seed, Column) else F.lit(f"{seed}:")
+    text = F.concat(prefix, key.cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 

@@ -68,7 +68,7 @@ def running_totals(
     proxy: Column,
     sums: dict[str, Column] | None = None,
     position: str | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums (and a 1-based position) within ``group`` along ``order``.
 
@@ -83,6 +83,7 @@ def running_totals(
     for name, value in sums.items():
         base = base.withColumn(f"__v_{name}", value)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     n = base.count()
     n_buckets = max(1, math.ceil(n / rows_per_bucket))
     if n_buckets == 1:
