@@ -54,6 +54,31 @@ def left_enrich(
     return joined.select(*[left[_q(c)] for c in left.columns], *[col(names[c]) for c in others])
 
 
+def enrich_in_steps(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    steps: Sequence[tuple[Sequence[str], str]],
+) -> DataFrame:
+    """Attach several column groups of one roll-up with a single join.
+
+    ``steps`` lists ``(columns, suffix)`` in order; each group is named as if it
+    were joined on its own after the previous ones (its suffix applies only to
+    names already present by then), but the roll-up is joined, and computed,
+    once.
+    """
+    names: dict[str, str] = {}
+    taken = list(left.columns)
+    for columns, suffix in steps:
+        step = suffixed_names(taken, columns, suffix)
+        names.update(step)
+        taken += list(step.values())
+    chosen = [c for columns, _ in steps for c in columns]
+    r = right.select(col(key).alias("__rk"), *[col(c).alias(names[c]) for c in chosen])
+    joined = left.join(r, left[_q(key)] == r["__rk"], "left")
+    return joined.select(*[left[_q(c)] for c in left.columns], *[col(names[c]) for c in chosen])
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
