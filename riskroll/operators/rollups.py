@@ -27,6 +27,17 @@ from riskroll.functions.columns import col, nan_as_null, numeric_columns, string
 
 MISSING_CATEGORY = "NULL"
 
+# Sums behind means are taken in this exact decimal type and converted to
+# double only at the end: decimal addition is associative, so a mean does not
+# depend on partitioning, task order, or how rows were split into stream
+# micro-batches.  A value or sum beyond 10**20 fails loudly (ANSI overflow).
+EXACT_SUM = T.DecimalType(38, 18)
+
+
+def exact_sum(x: Column) -> Column:
+    """Order-independent sum of a double expression, as double."""
+    return F.sum(x.cast(EXACT_SUM)).cast("double")
+
 _ids = itertools.count()
 
 
@@ -60,9 +71,9 @@ def rollup(df: DataFrame, key: str, parts: Sequence[Part]) -> DataFrame:
 def count_sum_part(df: DataFrame, amount: str, count_name: str, sum_name: str) -> Part:
     """Row count and total of ``amount``; an all-missing total is 0, not NULL."""
     t = _tag()
-    amt = nan_as_null(amount, _dtypes(df)[amount])
+    amt = nan_as_null(amount, _dtypes(df)[amount]).cast("double")
     return Part(
-        aggs=[F.count(F.lit(1)).alias(t + "n"), F.sum(amt).cast("double").alias(t + "s")],
+        aggs=[F.count(F.lit(1)).alias(t + "n"), exact_sum(amt).alias(t + "s")],
         outputs=[F.col(t + "n").alias(count_name),
                  F.coalesce(F.col(t + "s"), F.lit(0.0)).alias(sum_name)],
     )
@@ -73,8 +84,13 @@ def mean_part(df: DataFrame, columns: Sequence[str], names: Sequence[str] | None
     t = _tag()
     types = _dtypes(df)
     names = list(names) if names is not None else list(columns)
-    aggs = [F.avg(nan_as_null(c, types[c])).cast("double").alias(f"{t}{i}") for i, c in enumerate(columns)]
-    return Part(aggs=aggs, outputs=[F.col(f"{t}{i}").alias(n) for i, n in enumerate(names)])
+    aggs = []
+    outs = []
+    for i, c in enumerate(columns):
+        x = nan_as_null(c, types[c]).cast("double")
+        aggs += [exact_sum(x).alias(f"{t}s{i}"), F.count(x).alias(f"{t}n{i}")]
+        outs.append(F.try_divide(F.col(f"{t}s{i}"), F.col(f"{t}n{i}").cast("double")).alias(names[i]))
+    return Part(aggs=aggs, outputs=outs)
 
 
 def category(name: str, missing: str = MISSING_CATEGORY) -> Column:
@@ -132,8 +148,8 @@ def weighted_mean_part(
         x = nan_as_null(c, types[c]).cast("double")
         ok = (x.isNotNull() & usable_month) if nulls == "skip" else m.isNotNull()
         aggs += [
-            F.sum(F.when(ok, weight * x)).alias(f"{t}wx{i}"),
-            F.sum(F.when(ok, weight)).alias(f"{t}w{i}"),
+            exact_sum(F.when(ok, weight * x)).alias(f"{t}wx{i}"),
+            exact_sum(F.when(ok, weight)).alias(f"{t}w{i}"),
             F.min(F.when(ok, x)).alias(f"{t}lo{i}"),
             F.max(F.when(ok, x)).alias(f"{t}hi{i}"),
         ]
