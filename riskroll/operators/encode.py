@@ -40,12 +40,16 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
         *[col(k) for k in keep], "__cv.column_name", "__cv.value")
 
 
-def fit_vocabulary(df: DataFrame, columns: Sequence[str], missing: str = MISSING_CATEGORY) -> DataFrame:
-    """``(column_name, value, code)`` with codes in code-point order of the values."""
-    distinct = long_values(df, columns, missing=missing).distinct()
-    ranked = running_totals(distinct, ["column_name"], ["value"], utf8_prefix_proxy(F.col("value")),
+def fit_vocabulary(df: DataFrame, columns: Sequence[str], missing: str = MISSING_CATEGORY,
+                   with_counts: bool = False) -> DataFrame:
+    """``(column_name, value, code)`` with codes in code-point order of the values
+    (plus ``rows``, the number of rows holding the value, with ``with_counts``)."""
+    counted = long_values(df, columns, missing=missing).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("rows"))
+    ranked = running_totals(counted, ["column_name"], ["value"], utf8_prefix_proxy(F.col("value")),
                             position="__pos")
-    return ranked.select("column_name", "value", (F.col("__pos") - 1).cast("int").alias("code"))
+    extra = ["rows"] if with_counts else []
+    return ranked.select("column_name", "value", (F.col("__pos") - 1).cast("int").alias("code"), *extra)
 
 
 @dataclass
@@ -54,14 +58,25 @@ class Vocabulary:
 
     table: DataFrame
     sizes: dict[str, int]
+    counts: DataFrame | None = None
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], missing: str = MISSING_CATEGORY) -> "Vocabulary":
-        table = fit_vocabulary(df, columns, missing).cache()
-        sizes = {r["column_name"]: int(r["n"]) for r in table.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
+        counted = fit_vocabulary(df, columns, missing, with_counts=True).cache()
+        sizes = {r["column_name"]: int(r["n"]) for r in counted.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
         for c in columns:
             sizes.setdefault(c, 0)
-        return cls(table, sizes)
+        vocab = cls(counted.select("column_name", "value", "code"), sizes)
+        vocab.counts = counted
+        return vocab
+
+    def code_frequencies(self, columns: Sequence[str]) -> dict[str, dict[int, int]]:
+        """Rows per code of each column, for columns whose vocabulary was fitted here."""
+        out: dict[str, dict[int, int]] = {c: {} for c in columns}
+        rows = self.counts.filter(F.col("column_name").isin(list(columns))).select("column_name", "code", "rows")
+        for r in rows.collect():
+            out[r["column_name"]][int(r["code"])] = int(r["rows"])
+        return out
 
     @classmethod
     def load(cls, table: DataFrame) -> "Vocabulary":
