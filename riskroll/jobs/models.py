@@ -27,6 +27,9 @@ FLAG = "is_train"
 HOLDOUT_SEED, HOLDOUT_FRACTION = 666, 0.2
 FOLD_SEED, FOLDS = 42, 5
 TRAIN_GBT_ROUNDS = 100
+# Tree size for train_gbt: its required settings leave it open, and depth-wise
+# trees deeper than this over-fit a few thousand applicants.
+TRAIN_GBT_PARAMS = {**trees.BASE_PARAMS, "max_depth": 3}
 # Cross-validations a single search run may start; later candidates stay
 # 'pending' in the trials table and a rerun with the same folder continues.
 SEARCH_FIT_BUDGET = 4
@@ -72,15 +75,15 @@ def train_gbt_model(spark: SparkSession, data_dir: str):
     if "gbt" not in st:
         inputs = tree_inputs(spark, data_dir)
         fit = _train_rows(inputs).filter(~F.col("is_valid"))
-        model = trees.fit_gbt(inputs, fit, trees.BASE_PARAMS, TRAIN_GBT_ROUNDS)
+        model = trees.fit_gbt(inputs, fit, TRAIN_GBT_PARAMS, TRAIN_GBT_ROUNDS)
         st["gbt"] = (model, trees.save_model(model, spark, name="train_gbt"))
     return st["gbt"]
 
 
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (logistic loss, 0.1 learning rate, 100 rounds, 30 rows per leaf,
-    positives weighing 2) fitted on the fit part; class-1 probability of each
-    validation applicant.  The model is written to the run's model folder."""
+    positives weighing 2, depth at most 3) fitted on the fit part; class-1 probability
+    of each validation applicant.  The model is written to the run's model folder."""
     inputs = tree_inputs(spark, data_dir)
     model, _path = train_gbt_model(spark, data_dir)
     valid = trees.annotate_like(_train_rows(inputs).filter(F.col("is_valid")), inputs, trees.BASE_PARAMS["max_bin"])
@@ -177,11 +180,12 @@ def dense_inputs(spark: SparkSession, data_dir: str):
 
 
 def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 20-20-10-10 network fitted on the fit part of the prepared matrix; class-1
-    probability of each validation applicant."""
+    """A 20-20-10-10 network fitted on the fit part of the prepared matrix (solver steps
+    stopped on a seeded tenth of the fit rows); class-1 probability of each validation applicant."""
     vec, d = dense_inputs(spark, data_dir)
     train = vec.filter(F.col(FLAG))
-    model = network.fit_mlp(train.filter(~F.col("is_valid")), d, max_iter=100)
+    model = network.fit_mlp_early(train.filter(~F.col("is_valid")).select(ENTITY_KEY, "features", "label"),
+                                  d, ENTITY_KEY)
     _state(spark, data_dir)["mlp"] = model
     return trees.positive_probability(model, train.filter(F.col("is_valid")), [ENTITY_KEY])
 
