@@ -65,3 +65,17 @@ def test_store_and_load_keep_schema(spark, scratch, fmt):
     back = load_table(spark, path, fmt)
     assert back.schema == df.schema or [f.dataType for f in back.schema] == [f.dataType for f in df.schema]
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_cut_lineage_keeps_rows_and_schema_in_checkpoint_folder(spark):
+    from riskroll.sources.checkpoint import cut_lineage, ensure_checkpoint_dir
+    schema = "id long, name string, amount double, flag boolean"
+    # Made-up rows for this test, with nulls and a repeated row.
+    rows = [(1, "a", 1.5, True), (2, None, None, False), (2, None, None, False), (None, "é", -0.0, None)]
+    df = spark.createDataFrame(rows, schema)
+    cut = cut_lineage(df.filter("id IS NULL OR id > 0"))
+    assert cut.schema.simpleString() == df.schema.simpleString()
+    assert sorted(cut.collect(), key=str) == sorted(df.collect(), key=str)
+    folder = ensure_checkpoint_dir(spark).split(":", 1)[-1].lstrip("/")
+    assert cut.inputFiles() and all(folder in f for f in cut.inputFiles())
+    assert "Scan parquet" in cut._jdf.queryExecution().executedPlan().toString()
