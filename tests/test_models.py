@@ -53,6 +53,9 @@ def test_staged_auc_matches_model_scores(spark, planted):
     scored = trees.positive_probability(model, trees.annotate_like(held, planted, 255), ["k", "label"])
     exact = metrics.roc_auc(scored, "label", "probability").first().auc
     assert staged[12] == pytest.approx(exact, abs=2e-3)
+    chunked = trees.staged_histograms(held.withColumn("fold", F.col("fold").cast("long")), loaded, model.treeWeights,
+                                      "fold", round_chunk=5)
+    assert sorted(chunked.collect()) == sorted(hist.collect())
 
 
 def test_importance_laws(spark, planted):
