@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskroll.llm import exact_dedup, source_mixing
+from riskroll.llm import exact_dedup, source_mixing, token_counts, token_files
 from riskroll.sources.checkpoint import ensure_checkpoint_dir
 
 
@@ -36,3 +36,21 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     readings = source_mixing.mix(docs, source_mixing.plan_mix(docs, max_repeats=4.0))
     return readings.select("row.doc_id", "row.source", "repeat", "position", F.col("weight").alias("source_weight"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return token_counts.count_by_section(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def tokenised_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, read the files back and return each document's place, length and checksum."""
+    path = new_folder(spark, "token-files")
+    token_files.write_corpus(read_table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    corpus = token_files.read_corpus(spark, path)
+    return corpus.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
