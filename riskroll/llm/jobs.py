@@ -9,10 +9,19 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskroll.llm import exact_dedup, source_mixing, token_counts, token_files
+from riskroll.llm import (
+    exact_dedup,
+    language_id,
+    sentence_pieces,
+    source_mixing,
+    token_counts,
+    token_files,
+    top_k,
+    toxicity,
+)
 from riskroll.sources.checkpoint import ensure_checkpoint_dir
 
 
@@ -54,3 +63,38 @@ def tokenised_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_corpus(read_table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     corpus = token_files.read_corpus(spark, path)
     return corpus.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """A fifth of all documents, on which no classifier learns."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    dictionaries = language_id.learn_dictionaries(docs.where(~is_held_out(F.col("doc_id"))))
+    found = language_id.identify(docs, dictionaries)
+    return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scores = toxicity.score_toxicity(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    return scores.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "evidence")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = top_k.to_integers(read_table(spark, data_dir, "embeddings"))
+    return top_k.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def piece_coding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its text."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = sentence_pieces.decode(sentence_pieces.encode(docs, path), path)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("round_trip"))

@@ -10,6 +10,7 @@ wins, and the text is rejected when the runner-up needs hardly more.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +25,17 @@ DICTIONARY_DOCS, DICTIONARY_CHARS = 256, 512
 #: Bytes compressed at a time, and the compression level.
 PIECE_BYTES, LEVEL = 2048, 3
 #: Texts are rejected when the runner-up needs less than this share more bytes.
-MIN_MARGIN = 0.01
+MIN_MARGIN = 0.002
 #: Texts with fewer bytes say too little to be rejected by their margin.
 MIN_BYTES = 200
 
+LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def words_only(text: str) -> str:
+    """``text`` in lower case, with one space for whatever stands between letters."""
+    return " ".join(LETTERS.findall(text.lower()))
+
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each non-null ``lang`` of ``labelled`` (doc_id, text, lang).
@@ -46,7 +54,7 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     found: dict[str, list[str]] = {}
     for row in rows:
         found.setdefault(row["lang"], []).append(row["passage"])
-    return {lang: "\n".join(passages).lower().encode() for lang, passages in found.items()}
+    return {lang: words_only("\n".join(passages)).encode() for lang, passages in found.items()}
 
 
 class LanguageSizer:
@@ -64,7 +72,7 @@ class LanguageSizer:
             self.compressors.append(zstd.ZstdCompressor(dict_data=prepared, compression_params=options))
 
     def __call__(self, text: str) -> np.ndarray:
-        raw = text.lower().encode("utf-8", "replace")
+        raw = words_only(text).encode("utf-8", "replace")
         pieces = [raw[at : at + PIECE_BYTES] for at in range(0, len(raw), PIECE_BYTES)]
         return np.array([sum(len(c.compress(piece)) for piece in pieces) for c in self.compressors])
 
