@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from riskroll.llm import (
     exact_dedup,
     language_id,
+    main_text,
+    near_duplicates,
     sentence_pieces,
     source_mixing,
     token_counts,
@@ -74,8 +76,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
     dictionaries = language_id.learn_dictionaries(docs.where(~is_held_out(F.col("doc_id"))))
-    found = language_id.identify(docs, dictionaries)
-    return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+    found = language_id.identify(docs.select("doc_id", "text"), dictionaries)
+    return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        "language.score", "language.rejected")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +101,13 @@ def piece_coding(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = sentence_pieces.decode(sentence_pieces.encode(docs, path), path)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("round_trip"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of at least 3/4 over five-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))

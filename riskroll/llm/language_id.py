@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Result for texts without any letter.
 UNDETERMINED = "und"
@@ -60,13 +61,13 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
 class LanguageSizer:
     """Compressed sizes of texts under each language's dictionary."""
 
-    def __init__(self, dictionaries: dict[str, bytes]):
+    def __init__(self, dictionaries: list[bytes]):
         import zstandard as zstd
 
         options = zstd.ZstdCompressionParameters.from_level(
             LEVEL, write_content_size=False, write_checksum=False, write_dict_id=False)
         self.compressors = []
-        for raw in dictionaries.values():
+        for raw in dictionaries:
             prepared = zstd.ZstdCompressionDict(raw, dict_type=zstd.DICT_TYPE_RAWCONTENT)
             prepared.precompute_compress(compression_params=options)
             self.compressors.append(zstd.ZstdCompressor(dict_data=prepared, compression_params=options))
@@ -77,35 +78,35 @@ class LanguageSizer:
         return np.array([sum(len(c.compress(piece)) for piece in pieces) for c in self.compressors])
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``rejected`` of every row of ``docs`` (doc_id, text).
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", out: str = "language") -> DataFrame:
+    """``docs`` with the column ``out``: a struct of ``lang``, ``score`` (0 to 1) and ``rejected`` for each ``text``.
 
     The whole text is read.  Null texts, texts without a letter and all texts
     when there are no dictionaries get ``und`` with score 0 and are rejected.
-    Equal sizes go to the first language in alphabetical order.  Other columns
-    are ignored.
+    Equal sizes go to the first language in alphabetical order.  A column named
+    ``out`` is replaced; all others stay as they are.
     """
-    dictionaries = dict(sorted(dictionaries.items()))
-    langs = list(dictionaries)
+    docs = docs.drop(out)
+    langs = sorted(dictionaries)
+    result = T.StructType().add("lang", T.StringType()).add("score", T.DoubleType()).add("rejected", T.BooleanType())
+    schema = T.StructType([*docs.schema.fields, T.StructField(out, result)])
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes_of = LanguageSizer(dictionaries)
+        sizes_of = LanguageSizer([dictionaries[lang] for lang in langs])
 
-        def one(text: str | None) -> tuple[str, float, bool]:
+        def one(text: str | None) -> dict:
             if not langs or not any(map(str.isalpha, text or "")):
-                return UNDETERMINED, 0.0, True
+                return {"lang": UNDETERMINED, "score": 0.0, "rejected": True}
             sizes = sizes_of(text)
             best = int(sizes.argmin())
             more = np.delete(sizes, best) - sizes[best]
-            narrow = len(more) and more.min() < MIN_MARGIN * sizes[best] and len(text) >= MIN_BYTES
-            return langs[best], 1 / (1 + sum(math.exp(-min(x, 99) / 2) for x in more.tolist())), bool(narrow)
+            narrow = len(more) > 0 and more.min() < MIN_MARGIN * sizes[best] and len(text) >= MIN_BYTES
+            score = 1 / (1 + sum(math.exp(-min(x, 99) / 2) for x in more.tolist()))
+            return {"lang": langs[best], "score": score, "rejected": bool(narrow)}
 
+        kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
         for batch in batches:
-            found = [one(text.as_py()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], pa.bool_())],
-                ["doc_id", "lang_pred", "score", "rejected"])
-
-    return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text").mapInArrow(
-        decide, "doc_id long, lang_pred string, score double, rejected boolean")
+            found = pa.array([one(value.as_py()) for value in batch.column(text)], kind)
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], schema.names)
+
+    return docs.mapInArrow(decide, schema)
