@@ -12,7 +12,8 @@ shingles.  A set is found by the hashes of its segments' contents:
 * A set with more segments than it needs passes over those that most other sets
   share, so passages common to many texts cost little.
 
-Candidates are verified on their whole shingle sets.  Texts with equal sets
+Candidates whose sizes and shingle parities allow it are verified on their whole
+shingle sets.  Texts with equal sets
 are one set from the start.  Large groups of near copies are first tied
 together by comparing each member with one or two others that share a segment;
 pairs are only formed between sets that are not connected yet.
@@ -36,6 +37,10 @@ WORDS = 5
 SHARE, PART = 75, 100
 #: Sizes up to this one are compared as wholes with one deletion.
 SMALL = 5
+#: Columns with the parities of a set.
+PARITIES = ("parity_0", "parity_1", "parity_2", "parity_3")
+#: Times that each set is compared with one other of its segment before pairs are formed.
+STAR_ROUNDS = 2
 _FACTORS = mix_bits(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -116,22 +121,40 @@ def _signatures(shingles: np.ndarray, sizes: np.ndarray, own: bool) -> tuple[np.
         found.append(mix_bits(content ^ seed[number] + mix_bits(segment[first].astype(np.uint64))))
         sets.append(number)
         needed = 2 * sizes * (PART - SHARE) // (PART + SHARE) + 1
-        spare.append(np.maximum(np.bincount(number, minlength=len(sizes)) - needed, 0)[number])
+        spare.append((np.bincount(number, minlength=len(sizes)) - needed)[number])
     return np.concatenate(found).view(np.int64), np.concatenate(sets), np.concatenate(spare)
 
 
+def _parities(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Parity of the number of shingles of each set in ``64 * len(PARITIES)`` classes, 64 to a number.
+
+    Two sets differ in at least as many shingles as their parities do in bits.
+    """
+    bits = np.uint64(1) << (shingles >> np.uint64(58))
+    place = shingles >> np.uint64(50) & np.uint64(len(PARITIES) - 1)
+    filled = sizes > 0
+    first = (np.cumsum(sizes) - sizes)[filled]
+    out = []
+    for i in range(len(PARITIES)):
+        parity = np.zeros(len(sizes), np.uint64)
+        if len(first):
+            parity[filled] = np.bitwise_xor.reduceat(np.where(place == i, bits, np.uint64(0)), first)
+        out.append(parity.view(np.int64))
+    return out
+
+
 def measure_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` of every row."""
+    """``doc_id``, ``n_shingles``, ``set_id`` and parities of every row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column("text")):
                 shingles, sizes = shingle_sets(data, offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[first:last], pa.array(sizes, pa.int64()), pa.array(_set_ids(shingles, sizes))],
-                    ["doc_id", "n_shingles", "set_id"])
+                    [batch.column("doc_id")[first:last], pa.array(sizes, pa.int64()), pa.array(_set_ids(shingles, sizes)),
+                     *map(pa.array, _parities(shingles, sizes))], ["doc_id", "n_shingles", "set_id", *PARITIES])
 
-    return docs.mapInArrow(measure, "doc_id long, n_shingles long, set_id long")
+    return docs.mapInArrow(measure, "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{p} long" for p in PARITIES))
 
 
 def sign_sets(docs: DataFrame) -> DataFrame:
@@ -155,8 +178,27 @@ def sign_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(sign, "signature long, set_id long, size int, spare int, own boolean")
 
 
-def _similar_sizes(a: str, b: str) -> Column:
-    return PART * F.least(a, b) >= SHARE * F.greatest(a, b)
+def _most_differing(size: Column) -> Column:
+    """In how many shingles a set may differ from a similar one that is no larger."""
+    return F.floor(2 * size * (PART - SHARE) / (PART + SHARE))
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether sizes and parities of the sets with these column prefixes allow that they are similar."""
+    size_a, size_b = F.col(f"{a}size"), F.col(f"{b}size")
+    differing = sum((F.bit_count(F.col(a + p).bitwiseXOR(F.col(b + p))) for p in PARITIES), F.lit(0))
+    return (PART * F.least(size_a, size_b) >= SHARE * F.greatest(size_a, size_b)) & (
+        (PART + SHARE) * differing <= (PART - SHARE) * (size_a + size_b))
+
+
+def _unconnected(shared: DataFrame, parities: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of segments whose sets are not all in one component yet, with each set's ``component`` and parities."""
+    same = Window.partitionBy("signature")
+    known = parities.join(groups.toDF("set_id", "component"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    return shared.join(known, "set_id").select(
+        "*", F.min("component").over(same).alias("first"), F.max("component").over(same).alias("last")
+    ).where("first < last").drop("first", "last")
 
 
 def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -205,30 +247,41 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
     sets = cut_lineage(measure_sets(docs))
 
-    same = Window.partitionBy("signature")
-    signed = sign_sets(docs).select(
-        "*", F.min("set_id").over(same).alias("lowest"), F.max("set_id").over(same).alias("highest"),
-        F.count(F.lit(1)).over(same).alias("sharing"))
-    shared = cut_lineage(signed.where("lowest < highest"))
-
-    hubs = shared.select("set_id", F.explode(F.array("lowest", "highest")).alias("hub")).where("set_id != hub")
-    star = hubs.select(F.least("set_id", "hub").alias("left"), F.greatest("set_id", "hub").alias("right")).distinct()
-    links = cut_lineage(verify(star, docs, sets))
-    groups = connected_components(links)
-
-    # What the stars left apart: every pair of unconnected sets that share a segment which one of them needs.
-    labelled = shared.join(groups.toDF("set_id", "component"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
-    apart = labelled.select("*", F.min("component").over(same).alias("first"), F.max("component").over(same).alias("last"))
+    same, one_set = Window.partitionBy("signature"), Window.partitionBy("set_id", "own")
+    signed = sign_sets(docs).withColumn("alone", F.min("set_id").over(same) == F.max("set_id").over(same)).where("NOT alone")
+    # A similar set shares all segments but those in which the two differ, so sets that share fewer have no links.
+    differing = F.when(F.col("own"), F.floor(F.col("size") / 3)).otherwise(_most_differing(F.col("size")))
+    least = F.col("spare") + 1 + _most_differing(F.col("size")) - differing
+    close = signed.withColumn("shares", F.count(F.lit(1)).over(one_set)).where(F.col("shares") >= least)
+    shared = cut_lineage(close.select(
+        "signature", "set_id", "size", "spare", "own", F.count(F.lit(1)).over(same).alias("sharing")).where("sharing > 1"))
+
+    # Stars: each set is compared with one other of its segment, with another one each time.
+    parities = cut_lineage(sets.groupBy("set_id").agg(*[F.first(p).alias(p) for p in PARITIES]))
+    links = tried = cut_lineage(shared.sparkSession.createDataFrame([], "left long, right long"))
+    groups = links.toDF("set_id", "component")
+    for number in range(STAR_ROUNDS):
+        apart = _unconnected(shared, parities, groups)
+        hub = F.min(F.struct(F.xxhash64("set_id", F.lit(number)), "set_id", "size", "component", *PARITIES)).over(same)
+        star = apart.withColumn("hub", hub).where(
+            (F.col("component") != F.col("hub.component")) & _may_be_similar("", "hub.")).select(
+                F.least("set_id", "hub.set_id").alias("left"), F.greatest("set_id", "hub.set_id").alias("right"))
+        star = cut_lineage(star.distinct().join(tried, ["left", "right"], "left_anti"))
+        tried = tried.union(star)
+        links = links.union(cut_lineage(verify(star, docs, sets)))
+        groups = connected_components(links)
+
+    # What the stars left apart: every pair of unconnected sets that share a segment which the larger one needs.
     costly = Window.partitionBy("set_id", "own").orderBy(F.desc("sharing"), "signature")
-    apart = cut_lineage(apart.withColumn("cost_rank", F.row_number().over(costly)).where("first < last"))
-    asking = apart.where("cost_rank > spare").select("signature", *[F.col(c).alias(f"r_{c}") for c in ("set_id", "size", "component")])
+    apart = cut_lineage(_unconnected(shared.withColumn("cost_rank", F.row_number().over(costly)), parities, groups))
+    asked = ["set_id", "size", "component", *PARITIES]
+    asking = apart.where("cost_rank > spare").select("signature", *[F.col(c).alias(f"r_{c}") for c in asked])
     pairs = asking.join(apart.where("own"), "signature").where(
-        (F.col("r_component") != F.col("component")) & (F.col("size") <= F.col("r_size")) & _similar_sizes("size", "r_size"))
+        (F.col("r_component") != F.col("component")) & (F.col("size") <= F.col("r_size")) & _may_be_similar("", "r_"))
     pairs = pairs.select(F.least("set_id", "r_set_id").alias("left"), F.greatest("set_id", "r_set_id").alias("right")).distinct()
-    more = cut_lineage(verify(pairs.join(star, ["left", "right"], "left_anti"), docs, sets))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    found = cut_lineage(verify(pairs.join(tried, ["left", "right"], "left_anti"), docs, sets))
+    if not found.isEmpty():
+        groups = connected_components(links.union(found))
 
     member = sets.where("n_shingles > 0").join(groups.toDF("set_id", "component"), "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
