@@ -41,6 +41,7 @@ SMALL = 5
 PARITIES = ("parity_0", "parity_1", "parity_2", "parity_3")
 #: Times that each set is compared with one other of its segment before pairs are formed.
 STAR_ROUNDS = 2
+CERTAINTY = 28
 _FACTORS = mix_bits(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -183,6 +184,19 @@ def _most_differing(size: Column) -> Column:
     return F.floor(2 * size * (PART - SHARE) / (PART + SHARE))
 
 
+def _is_asked() -> Column:
+    """Which of its segments a set looks similar ones up by.
+
+    All but the costliest ``spare`` ones always suffice.  A large set shares so
+    many segments with each similar one that a random choice is cheaper: that
+    all of them are missed has a chance of exp(-CERTAINTY), about 1e-12.
+    """
+    shared_at_least, needed = F.col("spare") + 1, _most_differing(F.col("size")) + 1
+    chance = F.pmod(F.xxhash64("signature"), F.lit(1 << 30)) / (1 << 30)
+    few = CERTAINTY * (shared_at_least + needed) < needed * shared_at_least
+    return F.when(few, chance * shared_at_least < CERTAINTY).otherwise(F.col("cost_rank") > F.col("spare"))
+
+
 def _may_be_similar(a: str, b: str) -> Column:
     """Whether sizes and parities of the sets with these column prefixes allow that they are similar."""
     size_a, size_b = F.col(f"{a}size"), F.col(f"{b}size")
@@ -275,7 +289,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     costly = Window.partitionBy("set_id", "own").orderBy(F.desc("sharing"), "signature")
     apart = cut_lineage(_unconnected(shared.withColumn("cost_rank", F.row_number().over(costly)), parities, groups))
     asked = ["set_id", "size", "component", *PARITIES]
-    asking = apart.where("cost_rank > spare").select("signature", *[F.col(c).alias(f"r_{c}") for c in asked])
+    asking = apart.where(_is_asked()).select("signature", *[F.col(c).alias(f"r_{c}") for c in asked])
     pairs = asking.join(apart.where("own"), "signature").where(
         (F.col("r_component") != F.col("component")) & (F.col("size") <= F.col("r_size")) & _may_be_similar("", "r_"))
     pairs = pairs.select(F.least("set_id", "r_set_id").alias("left"), F.greatest("set_id", "r_set_id").alias("right")).distinct()
