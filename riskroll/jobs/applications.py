@@ -224,6 +224,11 @@ def drop_high_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_low_cardinality(_stacked_strings(spark, data_dir), APP_STRINGS)[0]
 
 
+def low_cardinality_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All applications, numbers included, without the text columns of more than 100 values."""
+    return kept_low_cardinality(stacked_applications(spark, data_dir), APP_STRINGS)[1]
+
+
 def kept_low_cardinality(df: DataFrame, columns, limit: int = 100):
     """``((column_name, distinct_count) of kept columns, df without the dropped columns)``."""
     counts = profile.distinct_counts(df, columns).cache()

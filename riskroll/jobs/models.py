@@ -30,9 +30,6 @@ TRAIN_GBT_ROUNDS = 100
 # Tree size for train_gbt: its required settings leave it open, and depth-wise
 # trees deeper than this over-fit a few thousand applicants.
 TRAIN_GBT_PARAMS = {**trees.BASE_PARAMS, "max_depth": 3}
-# Cross-validations a single search run may start; later candidates stay
-# 'pending' in the trials table and a rerun with the same folder continues.
-SEARCH_FIT_BUDGET = 4
 
 _runs: dict[tuple[int, str], dict] = {}
 
@@ -101,9 +98,9 @@ def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean held-out AUC per boosting round over five stratified folds of the training
-    applicants, cut 50 rounds after the best round."""
+    applicants, with the settings of :func:`train_gbt`, cut after 50 rounds without gain."""
     inputs = tree_inputs(spark, data_dir)
-    res = tuning.cross_validate(spark, inputs, _train_rows(inputs), trees.BASE_PARAMS, FOLDS)
+    res = tuning.cross_validate(spark, inputs, _train_rows(inputs), TRAIN_GBT_PARAMS, FOLDS)
     _state(spark, data_dir)["cv"] = res
     return tuning.curve_frame(spark, res)
 
@@ -115,38 +112,40 @@ class BoostedRun:
     model: object
 
 
-def boosted_run(spark: SparkSession, data_dir: str, folder: str | None = None,
-                fit_budget: int | None = SEARCH_FIT_BUDGET) -> BoostedRun:
-    """Search, then refit the winner on all training applicants for its best round count."""
+def boosted_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> BoostedRun:
+    """Search, then refit the winner on all training applicants for its best round count.
+
+    The whole search takes days; a run that names ``folder`` resumes from its finished candidates."""
     st = _state(spark, data_dir)
     if "boosted" not in st:
         inputs = tree_inputs(spark, data_dir)
         train = _train_rows(inputs)
         folder = folder or os.path.join(ensure_checkpoint_dir(spark), "search", uuid.uuid4().hex)
-        search = tuning.staged_grid_search(spark, inputs, train, trees.BASE_PARAMS, FOLDS, folder=folder,
-                                           fit_budget=fit_budget)
+        search = tuning.staged_grid_search(spark, inputs, train, trees.BASE_PARAMS, FOLDS, folder=folder)
         rounds = max(1, search.best_round)
         model = trees.fit_gbt(inputs, train, search.params, rounds)
         st["boosted"] = BoostedRun(search, trees.save_model(model, spark, name="boosted"), model)
     return st["boosted"]
 
 
-def staged_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_grid_search(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Trials of the four-stage search (4,659 candidates): status, best AUC and round, winners."""
-    return boosted_run(spark, data_dir).search.trials
+    return boosted_run(spark, data_dir, folder).search.trials
 
 
-def boosted_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def boosted_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    folder: str | None = None) -> DataFrame:
     """Tuned boosted trees refit on all training applicants; the class-1 probability of
     every test applicant, written as a headed CSV ``sk_id_curr,target`` and read back.
-    The 30 most used features are written beside it."""
+    The 30 most used features and the trials of every candidate are written beside it."""
     inputs = tree_inputs(spark, data_dir)
-    run = boosted_run(spark, data_dir)
+    run = boosted_run(spark, data_dir, folder)
     test = trees.annotate_like(inputs.rows.filter(~F.col(FLAG)), inputs, run.search.params["max_bin"])
     scored = trees.positive_probability(run.model, test, [ENTITY_KEY]).select(ENTITY_KEY, F.col("probability").alias("target"))
     out = out_dir or run_folder(spark, "boosted_scoring")
     write_scores(scored, os.path.join(out, "scores"))
     trees.split_importance(spark, run.model_path, inputs.names, 30).write.parquet(os.path.join(out, "importance"))
+    run.search.trials.write.parquet(os.path.join(out, "trials"))
     return read_scores(spark, os.path.join(out, "scores"))
 
 

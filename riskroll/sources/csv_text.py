@@ -29,9 +29,9 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> Data
     """Every file of the folder (or the file) at ``path``, header first, all columns text.
 
     Fields are RFC 4180 quoted (a quote inside a field is doubled); quoted
-    fields may span lines.
+    fields may span lines.  Reading fails if the files' headers differ.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
+    return (spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False)
             .option("quote", '"').option("escape", '"').option("multiLine", multiline)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").csv(path))
@@ -56,7 +56,7 @@ def infer_types(df: DataFrame, tokens: list[str] = MISSING_TOKENS) -> dict[str,
     types: dict[str, T.DataType] = {}
     for i, c in enumerate(df.columns):
         n, ints, nums = row[f"n{i}"], row[f"i{i}"], row[f"d{i}"]
-        if n > 0 and ints == n:
+        if ints == n:
             types[c] = T.LongType()
         elif nums == n:
             types[c] = T.DoubleType()

@@ -83,3 +83,11 @@ def test_assemble_features_shape(spark, sf001):
     assert out.columns == ["sk_id_curr", "features", "label"]
     rows = out.select(F.size("features").alias("n"), F.exists("features", lambda x: x.isNull()).alias("has_null")).distinct().collect()
     assert [(r["n"], r["has_null"]) for r in rows] == [(22, False)]
+
+
+def test_applications_keep_all_but_wide_text_columns(spark, sf001):
+    whole, reduced = A.stack_train_test(spark, sf001), A.low_cardinality_applications(spark, sf001)
+    kept = {r["column_name"] for r in A.drop_high_cardinality(spark, sf001).collect()}
+    wide = {c for c, kind in whole.dtypes if kind == "string"} - kept
+    assert wide and reduced.columns == [c for c in whole.columns if c not in wide]
+    assert reduced.count() == whole.count()

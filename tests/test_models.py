@@ -90,26 +90,25 @@ def test_mllib_mapping_and_skips():
     assert trees.mllib_params(dict(trees.BASE_PARAMS, max_depth=3))[0]["maxDepth"] == 3
 
 
-def test_search_records_every_candidate_and_resumes(spark, planted, scratch, monkeypatch):
+def test_curve_stops_at_its_first_stall():
+    rising = [(r, r / 1000) for r in range(1, 61)]
+    later = [(r, 0.01) for r in range(61, 200)] + [(200, 0.9)]
+    assert tuning.best_before_stall(rising + later, 50) == (60, 0.06, 110)
+    assert tuning.best_before_stall(rising, 50) == (60, 0.06, None)
+
+
+def test_search_runs_every_candidate_and_resumes(spark, planted, scratch, monkeypatch):
+    monkeypatch.setattr(tuning, "STAGES", [[("max_depth", [3, 4]), ("max_bin", [1, 32])], [("lambda_l1", [0.0, 0.1])]])
     calls = []
 
     def fake_cv(spark_, inputs, rows, params, k, max_rounds, patience, first_budget=None):
         calls.append(params)
-        auc = 0.6 + 0.001 * (params["num_leaves"] % 7) + 0.0001 * params["max_depth"]
-        return tuning.CurveResult([(1, auc)], 1, auc)
+        return tuning.CurveResult([(1, 0.6)], 1, 0.6 + 0.001 * params["max_depth"])
 
     monkeypatch.setattr(tuning, "cross_validate", fake_cv)
     train = planted.rows.filter("is_train")
-    res = tuning.staged_grid_search(spark, planted, train, trees.BASE_PARAMS, folder=scratch, fit_budget=3)
-    trials = res.trials.toPandas()
-    assert len(trials) == 4659
-    assert set(trials.status) <= {"done", "skipped", "pending"}
-    assert (trials.status == "done").sum() >= 3 and len(calls) == 3
-    assert trials[trials.max_bin == 1].status.eq("skipped").all() or (trials.stage != 2).all()
-    first_calls = len(calls)
-    res2 = tuning.staged_grid_search(spark, planted, train, trees.BASE_PARAMS, folder=scratch, fit_budget=3)
-    t2 = res2.trials.toPandas()
-    assert len(calls) == first_calls + 3
-    assert (t2.status == "done").sum() > (trials.status == "done").sum()
-    chosen = t2[t2.chosen]
-    assert chosen.groupby("stage").size().max() == 1
+    for _ in range(2):
+        found = tuning.staged_grid_search(spark, planted, train, trees.BASE_PARAMS, folder=scratch)
+        status = [r["status"] for r in found.trials.orderBy("stage", "position").collect()]
+        assert status == ["skipped", "done", "skipped", "done", "done", "skipped"]
+        assert found.params["max_depth"] == 4 and len(calls) == 2
