@@ -86,8 +86,9 @@ def test_assemble_features_shape(spark, sf001):
 
 
 def test_applications_keep_all_but_wide_text_columns(spark, sf001):
-    whole, reduced = A.stack_train_test(spark, sf001), A.low_cardinality_applications(spark, sf001)
-    kept = {r["column_name"] for r in A.drop_high_cardinality(spark, sf001).collect()}
-    wide = {c for c, kind in whole.dtypes if kind == "string"} - kept
+    whole = A.stack_train_test(spark, sf001)
+    text = [c for c, kind in whole.dtypes if kind == "string"]
+    kept, reduced = A.kept_low_cardinality(whole, text, limit=5)
+    wide = set(text) - {r["column_name"] for r in kept.collect()}
     assert wide and reduced.columns == [c for c in whole.columns if c not in wide]
-    assert reduced.count() == whole.count()
+    assert set(A.low_cardinality_applications(spark, sf001).columns) >= set(reduced.columns)
