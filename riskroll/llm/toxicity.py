@@ -25,6 +25,8 @@ from riskroll.sources.checkpoint import cut_lineage
 MAX_EXAMPLES = 20_000
 #: Terms at most, and the least evidence (log-likelihood ratio) that one marks toxic texts.
 MAX_TERMS, MIN_EVIDENCE = 1024, 12.0
+#: Texts with a term must be toxic at least so many times as often as all texts.
+MIN_LIFT = 2.0
 #: Terms are the first so many bytes of a word.
 PREFIXES = (4, 5, 6)
 #: Nearest examples that vote, and examples in a block of the index.
@@ -76,7 +78,7 @@ def choose_terms(examples: DataFrame) -> list[int]:
     share, clean = toxic / n, F.col("texts") - F.col("toxic")
     evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / (F.col("texts") * share))
                     + F.when(clean > 0, clean * F.log(clean / (F.col("texts") * (1 - share)))).otherwise(0.0))
-    rows = seen.where((F.col("toxic") > F.col("texts") * share) & (evidence >= MIN_EVIDENCE)).orderBy(
+    rows = seen.where((F.col("toxic") >= F.col("texts") * share * MIN_LIFT) & (evidence >= MIN_EVIDENCE)).orderBy(
         evidence.desc(), "term").limit(MAX_TERMS).collect()
     return sorted(row["term"] for row in rows)
 
@@ -122,11 +124,14 @@ class Votes:
         return weights / np.sqrt((weights**2).sum())
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples (but for number ``without``) and their cosines, best first, equal ones by number."""
+        """The nearest examples (but for number ``without``) and their cosines, best first.
+
+        Blocks that could at most equal the examples found are not opened, so many equal examples cost little.
+        """
         bounds = weights @ self.largest[terms]
         found, scores = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(found) == NEIGHBOURS and bounds[block] < scores[-1] - 1e-9):
+            if bounds[block] <= 0 or (len(found) == NEIGHBOURS and bounds[block] <= scores[-1] + 1e-9):
                 break
             here = np.zeros(BLOCK)
             for term, weight in zip(terms, weights, strict=True):
