@@ -8,7 +8,7 @@ control byte.
 
 A corpus is a folder with two Parquet tables.  ``documents`` has one row per
 document, in files and rows of ascending doc_id, with its control and data
-bytes; ``ranks`` lists the token ids by falling frequency.  A third, ``encoded``,
+bytes and the number of ids earlier in its part, so no reader has to sort; ``ranks`` lists the token ids by falling frequency.  A third, ``encoded``,
 holds the plain ids between the two passes over the corpus.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from riskroll.llm.text_bytes import text_slices
 from riskroll.llm.unit_encoder import encoder
 
-_DOCUMENT_COLUMNS = ["part", "doc_id", "n_tokens", "checksum", "control", "data"]
+_DOCUMENT_COLUMNS = ["part", "earlier", "doc_id", "n_tokens", "checksum", "control", "data"]
 
 #: Lengths of the four numbers of each control byte.
 LENGTHS = np.stack([(np.arange(256) >> shift & 3) + 1 for shift in (0, 2, 4, 6)], axis=1).astype(np.uint8)
@@ -113,15 +113,19 @@ def write_corpus(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_part = 0
         for batch in batches:
             packed = [pack(rank_of[ids]) for ids in _row_ids(batch)]
-            columns = [batch.column(name) for name in ("part", "doc_id", "n_tokens", "checksum")]
+            part, *columns = [batch.column(name) for name in ("part", "doc_id", "n_tokens", "checksum")]
+            sizes = batch.column("n_tokens").to_numpy()
+            earlier = in_part + np.cumsum(sizes) - sizes
+            in_part += int(sizes.sum())
             packed = [pa.array([x[i] for x in packed], pa.binary()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays(columns + packed, _DOCUMENT_COLUMNS)
+            yield pa.RecordBatch.from_arrays([part, pa.array(earlier, pa.int64()), *columns, *packed], _DOCUMENT_COLUMNS)
 
     order = ["doc_id", "n_tokens", "checksum"]
     (encoded.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
-     .mapInArrow(compress, "part int, doc_id long, n_tokens long, checksum long, control binary, data binary")
+     .mapInArrow(compress, "part int, earlier long, doc_id long, n_tokens long, checksum long, control binary, data binary")
      .write.option("compression", "zstd").parquet(f"{path}/documents"))
 
 
@@ -133,19 +137,17 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(name) for name in _DOCUMENT_COLUMNS]
-            rows = zip(columns[4], columns[5], columns[2].to_pylist(), strict=True)
+            rows = zip(columns[5], columns[6], columns[3].to_pylist(), strict=True)
             ids = [by_rank[unpack(control.as_buffer(), data.as_buffer(), n)].tobytes() for control, data, n in rows]
-            yield pa.RecordBatch.from_arrays([*columns[:4], pa.array(ids, pa.binary())], [*_DOCUMENT_COLUMNS[:4], "ids"])
+            yield pa.RecordBatch.from_arrays([*columns[:5], pa.array(ids, pa.binary())], [*_DOCUMENT_COLUMNS[:5], "ids"])
 
     stored = spark.read.parquet(f"{path}/documents")
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(F.col("part").alias("of"), F.coalesce(F.sum("in_part").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("part").orderBy("doc_id", "n_tokens", "checksum").rowsBetween(Window.unboundedPreceding, -1)
-    starts = F.col("before") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))
-    restored = stored.mapInArrow(restore, "part int, doc_id long, n_tokens long, checksum long, ids binary")
+    preceding = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(F.col("part").alias("of"), F.coalesce(F.sum("in_part").over(preceding), F.lit(0)).alias("before"))
+    restored = stored.mapInArrow(restore, "part int, earlier long, doc_id long, n_tokens long, checksum long, ids binary")
     return restored.join(F.broadcast(parts), F.col("part") == F.col("of")).select(
-        "doc_id", starts.alias("start"), "n_tokens", "ids", "checksum")
+        "doc_id", (F.col("before") + F.col("earlier")).alias("start"), "n_tokens", "ids", "checksum")
 
 
 def _ids_by_rank(spark: SparkSession, path: str) -> np.ndarray:
