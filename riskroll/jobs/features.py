@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskroll.plans.coded import coded_features
 from riskroll.plans.dense import drop_sparse, fit_dense, sparse_column_report, to_long
 from riskroll.plans.features import applicant_features, previous_mode_codes
 from riskroll.sources.checkpoint import cut_lineage
@@ -56,6 +57,12 @@ def features_without_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_sparse(stored_features(spark, data_dir), [ENTITY_KEY, LABEL])
 
 
+def tree_ready_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted trees' input in long form: every feature of every applicant, text as
+    codes, missing numbers marked and set below the feature's minimum."""
+    return coded_features(stored_features(spark, data_dir), ENTITY_KEY, LABEL, FLAG)
+
+
 def _prepare(spark: SparkSession, data_dir: str, train_only: bool):
     feats = stored_features(spark, data_dir)
     prep = fit_dense(feats, [ENTITY_KEY, LABEL, FLAG], F.col(FLAG) if train_only else None)

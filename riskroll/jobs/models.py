@@ -179,13 +179,13 @@ def dense_inputs(spark: SparkSession, data_dir: str):
 
 
 def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 20-20-10-10 network fitted on the fit part of the prepared matrix (solver steps
-    stopped on a seeded tenth of the fit rows); class-1 probability of each validation applicant."""
+    """A 20-20-10-10 network fitted on the whole fit part of the prepared matrix; class-1 probability
+    of each validation applicant.  The model is written to the run's output folder."""
     vec, d = dense_inputs(spark, data_dir)
     train = vec.filter(F.col(FLAG))
     model = network.fit_mlp_early(train.filter(~F.col("is_valid")).select(ENTITY_KEY, "features", "label"),
                                   d, ENTITY_KEY)
-    _state(spark, data_dir)["mlp"] = model
+    model.save(run_folder(spark, "train_mlp"))
     return trees.positive_probability(model, train.filter(F.col("is_valid")), [ENTITY_KEY])
 
 

@@ -92,3 +92,15 @@ def test_applications_keep_all_but_wide_text_columns(spark, sf001):
     wide = set(text) - {r["column_name"] for r in kept.collect()}
     assert wide and reduced.columns == [c for c in whole.columns if c not in wide]
     assert set(A.low_cardinality_applications(spark, sf001).columns) >= set(reduced.columns)
+
+
+def test_sketch_medians_fill_only_gaps(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/application_train.parquet").toPandas().set_index("sk_id_curr")
+    got = A.approx_median_fill(spark, sf0001).toPandas().set_index("sk_id_curr").loc[raw.index]
+    for name in A.APP_NUMERICS:
+        present = raw[name].dropna().astype(float)
+        assert (got[name][present.index] == present).all()
+        for value in got[name].drop(present.index).unique():
+            slack = 1 + 0.001 * len(present)
+            assert (present == value).any()
+            assert (present < value).sum() + 1 <= len(present) / 2 + slack and (present <= value).sum() >= len(present) / 2 - slack
