@@ -25,8 +25,8 @@ from riskroll.sources.checkpoint import cut_lineage
 MAX_EXAMPLES = 20_000
 #: Terms at most, and the least evidence (log-likelihood ratio) that one marks toxic texts.
 MAX_TERMS, MIN_EVIDENCE = 1024, 12.0
-#: Texts with a term must be toxic at least so many times as often as all texts.
-MIN_LIFT = 2.0
+#: The odds that a text with a term is toxic, at least so many times those of all texts; works at any toxic share.
+MIN_ODDS_RATIO = 2.0
 #: Terms are the first so many bytes of a word.
 PREFIXES = (4, 5, 6)
 #: Nearest examples that vote, and examples in a block of the index.
@@ -78,7 +78,8 @@ def choose_terms(examples: DataFrame) -> list[int]:
     share, clean = toxic / n, F.col("texts") - F.col("toxic")
     evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / (F.col("texts") * share))
                     + F.when(clean > 0, clean * F.log(clean / (F.col("texts") * (1 - share)))).otherwise(0.0))
-    rows = seen.where((F.col("toxic") >= F.col("texts") * share * MIN_LIFT) & (evidence >= MIN_EVIDENCE)).orderBy(
+    marks = F.col("toxic") * (1 - share) >= clean * share * MIN_ODDS_RATIO
+    rows = seen.where(marks & (evidence >= MIN_EVIDENCE)).orderBy(
         evidence.desc(), "term").limit(MAX_TERMS).collect()
     return sorted(row["term"] for row in rows)
 

@@ -118,6 +118,19 @@ def test_toxicity_finds_marked_texts(spark):
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("score > 0").count() == 0
 
 
+@pytest.mark.parametrize("tenths", [3, 6, 9])
+def test_toxicity_works_at_any_toxic_share(spark, tenths):
+    # Texts and the marking word are made up for the test; the word also stands in a few clean texts.
+    choose = random.Random(6)
+    calm = "river stone cloud table paper window garden light".split()
+    toxic = [int(i % 10 < tenths) for i in range(1000)]
+    rows = [(i, " ".join(choose.choices(calm, k=20)) + (" badword" if y or i % 100 == 99 else "")) for i, y in enumerate(toxic)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic[i]) for i in range(700)], "doc_id long, toxic int")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert all(found[i] == toxic[i] for i in range(700, 1000) if i % 100 != 99)
+
+
 def test_nearest_examples_equal_a_full_comparison():
     draw = np.random.default_rng(3)
     rows = []
