@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts and examples are TF-IDF vectors over the word beginnings that mark the
-toxic examples.  The nearest examples by exact cosine are found in a block-max
+Texts and examples are TF-IDF vectors over the terms that mark the toxic
+examples: whole words, word beginnings, and runs of characters in scripts that
+put no spaces between words.  The nearest examples by exact cosine are found in a block-max
 inverted index: examples lie in blocks, and a block is opened only if the
 largest weights of its terms allow a better score than those already found.
 Their labels vote, nearer ones with more weight, and a calibration table turns
@@ -10,8 +11,10 @@ the vote into the share of such texts that are toxic.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,26 +30,84 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS, MIN_EVIDENCE = 1024, 12.0
 #: The odds that a text with a term is toxic, at least so many times those of all texts; works at any toxic share.
 MIN_ODDS_RATIO = 2.0
-#: Terms are the first so many bytes of a word.
-PREFIXES = (4, 5, 6)
+#: Terms are whole words, the first so many bytes from where a word or a run of other signs starts (for inflected and
+#: masked words), and so many characters from every place in scripts without spaces.
+PREFIXES, GRAMS = (4, 5, 6), (1, 2, 3)
+#: Kinds of characters: between words, in words, and in scripts without spaces.
+BREAK, LETTER, UNSPACED = 0, 1, 2
+#: Thai to Tibetan, Myanmar, Khmer, Tai scripts, kana, ideographs and their extensions.
+UNSPACED_RANGES = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007),
+                   (0x3040, 0x30FF), (0x3100, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF),
+                   (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x323AF))
 #: Nearest examples that vote, and examples in a block of the index.
 NEIGHBOURS, BLOCK = 15, 64
 #: Weight of the overall toxic share beside the votes, and steps of the calibration table.
 PRIOR_WEIGHT, STEPS = 0.5, 10
 
 
-def _term_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and count of every distinct term of each text."""
+@cache
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.zeros(0x110000, np.uint8)
+    for code in range(0x32400):
+        kinds[code] = LETTER if unicodedata.category(chr(code))[0] in "LMN" else BREAK
+    for first, last in UNSPACED_RANGES:
+        kinds[first : last + 1] *= UNSPACED
+    return kinds
+
+
+def _byte_kinds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kind of the character at every byte, and starts and ends of the characters in scripts without spaces."""
+    table = _character_kinds()
+    kinds = np.where(np.arange(256) < 128, table[:256], LETTER).astype(np.uint8)[data]
+    at = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+    codes = data[at].astype(np.int64) & (0x7F >> sizes)
+    for k in (1, 2, 3):
+        more = sizes > k
+        codes[more] = codes[more] << 6 | data[at[more] + k] & 0x3F
+    found = table[codes]
+    for k in range(4):
+        more = (sizes > k) & (found != LETTER)
+        kinds[at[more] + k] = found[more]
+    unspaced = found == UNSPACED
+    return kinds, at[unspaced], (at + sizes)[unspaced]
+
+
+def _find_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every term of each text, repeated ones too."""
     data = LOWER[data]
-    starts, ends, row = find_words(data, offsets)
-    spans, rows, hashes = ends - starts, [], SpanHasher(data)
-    terms = []
+    kinds, chars, char_ends = _byte_kinds(data)
+    starts, ends, row = find_words(np.where(kinds == LETTER, ord("a"), ord(" ")), offsets)
+    whole = ~np.isin(ends - starts, PREFIXES)
+    spans = [(starts[whole], ends[whole], row[whole])]
+
+    run_starts, run_ends, _ = find_words(data, offsets)
+    begins = np.zeros(len(data), bool)
+    begins[run_starts] = True
+    begins[starts] = True
+    begins[chars] = False
+    begins = np.flatnonzero(begins)
+    room = run_ends[np.searchsorted(run_starts, begins, "right") - 1] - begins
+    row = np.searchsorted(offsets, begins, "right") - 1
     for size in PREFIXES:
-        long_enough = spans >= size
-        at = starts[long_enough]
-        terms.append(hashes(at, at + size).view(np.int64))
-        rows.append(row[long_enough])
-    row, term = np.concatenate(rows), np.concatenate(terms)
+        fits = room >= size
+        spans.append((begins[fits], begins[fits] + size, row[fits]))
+
+    row = np.searchsorted(offsets, chars, "right") - 1
+    before = np.concatenate([[0], np.cumsum(char_ends - chars)])
+    for size in GRAMS:
+        n = max(0, len(chars) - size + 1)
+        first, last = chars[:n], char_ends[size - 1 :]
+        joined = (last - first == before[size:] - before[:n]) & (row[:n] == row[size - 1 :])
+        spans.append((first[joined], last[joined], row[:n][joined]))
+
+    hashes = SpanHasher(data)
+    return np.concatenate([row for _, _, row in spans]), np.concatenate([hashes(a, b).view(np.int64) for a, b, _ in spans])
+
+
+def _count_terms(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term and count of every distinct term of each text."""
     order = np.lexsort((term, row))
     row, term = row[order], term[order]
     first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (term[1:] != term[:-1])])) if len(row) else row
@@ -60,7 +121,7 @@ def choose_terms(examples: DataFrame) -> list[int]:
         for batch in batches:
             toxic = np.array(batch.column("toxic").to_pylist(), np.int64)
             for first, last, data, offsets in text_slices(batch.column("text")):
-                row, term, _ = _term_counts(data, offsets)
+                row, term, _ = _count_terms(*_find_terms(data, offsets))
                 order = np.argsort(term, kind="stable")
                 at = group_starts(term[order])
                 if len(at):
@@ -91,12 +152,13 @@ def term_vectors(docs: DataFrame, terms: list[int]) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column("text")):
-                row, term, n = _term_counts(data, offsets)
+                row, term = _find_terms(data, offsets)
                 at = np.searchsorted(known, term)
-                hit = np.flatnonzero(np.append(known, 0)[at] == term) if len(known) else at[:0]
+                hit = np.flatnonzero(np.append(known, 0)[at] == term)
                 hit = hit[at[hit] < len(known)]
-                ends = pa.array(np.searchsorted(row[hit], np.arange(last - first + 1)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x[hit].astype(np.int32))) for x in (at, n)]
+                row, at, n = _count_terms(row[hit], at[hit])
+                ends = pa.array(np.searchsorted(row, np.arange(last - first + 1)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (at, n)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:last], *lists], ["doc_id", "terms", "counts"])
 
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text").mapInArrow(

@@ -131,6 +131,29 @@ def test_toxicity_works_at_any_toxic_share(spark, tenths):
     assert all(found[i] == toxic[i] for i in range(700, 1000) if i % 100 != 99)
 
 
+@pytest.mark.parametrize(("calm", "join", "marker", "forms"), [
+    ("河石云桌纸窗园光山水", "", "恶毒", ["恶毒", "「恶毒」", "恶毒。"]),
+    ("river stone cloud table paper", " ", "bad", ["bad", "(bad)", "“Bad”,", "bad!"]),
+    ("river stone cloud table paper", " ", "badword", ["badword", '"badwords"', "«badword»", "x/badword"]),
+    ("river stone cloud table paper", " ", "b***", ["b***", "b***,", "B***ing"]),
+])
+def test_toxicity_reads_whole_texts(spark, calm, join, marker, forms):
+    # Texts and marking words are made up for the test; held-out texts hold other forms of the word than the examples.
+    choose = random.Random(7)
+    calm = calm.split() if join else list(calm)
+
+    def text(word):
+        words = choose.choices(calm, k=30)
+        return join.join([*words[:15], *([word] if word else []), *words[15:]])
+
+    rows = [(i, text(marker if i % 4 == 0 else "")) for i in range(200)]
+    rows += [(1000 + i, text(form)) for i, form in enumerate(forms)] + [(2000 + i, text("")) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert all(found[i] == int(i < 2000) for i in found if i >= 1000)
+
+
 def test_nearest_examples_equal_a_full_comparison():
     draw = np.random.default_rng(3)
     rows = []
