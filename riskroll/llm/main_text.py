@@ -37,9 +37,16 @@ BAD_NAMES = re.compile(
     r"\b(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|disqus|footer|header|login|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pager|pagination|popup|promo|promotion|recommended|"
     r"related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)\b")
+#: Names that tell what an element has around or inside it, not what it is: "has-sidebar", "comments-open".
+OTHERS_NAMES = re.compile(r"(?m)\b(?:has|have|with|without|no|show|hide) .*$|^.* (?:open|closed|enabled|disabled|layout)$")
+#: What an article is about: "category-social", "tag-search".
+TOPIC_NAMES = re.compile(r"(?m)^(?:category|tag|topic) .*$")
+#: The header of an article, which holds its title.
+ARTICLE_HEADER = re.compile(r"\b(?:article|entry|post|story) header\b")
 GOOD_NAME_WEIGHT, BAD_NAME_WEIGHT = 2.0, -9.0
 #: Weights of the block itself: constant, text in paragraphs or headings, length (log of words), share of linked text.
 BIAS, PROSE_WEIGHT, LENGTH_WEIGHT, LINK_WEIGHT = -1.0, 1.0, 0.6, -3.5
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 #: Cost of different labels for neighbours, shared out by their closeness in the tree.
 ADJACENT_COST, SIBLING_COST = 0.4, 0.8
@@ -53,9 +60,17 @@ class _Element:
         self.silent = tag in SILENT_TAGS or (parent is not None and parent.silent)
         above = parent.evidence if parent else 0.0
         self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        if tag == "main":
+            # It holds the page's own text, whatever stands around it.
+            above = 0.0
         own = TAG_WEIGHTS.get(tag, 0.0)
-        if tag == "header" and self.in_article:
-            own = 0.0
+        names = OTHERS_NAMES.sub("", names)
+        if tag == "article":
+            names = TOPIC_NAMES.sub("", names)
+        if self.in_article or ARTICLE_HEADER.search(names):
+            names = re.sub(r"\bheader\b", "", names)
+            if tag == "header":
+                own = 0.0
         if tag not in ("html", "body") and names:
             if BAD_NAMES.search(names):
                 own += BAD_NAME_WEIGHT
@@ -99,8 +114,11 @@ class PageBlocks(HTMLParser):
                 self.at = self.at.parent
         if tag in VOID_TAGS or (tag not in BLOCK_TAGS and tag not in SILENT_TAGS):
             return
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "aria-label"))
-        names = re.sub(r"(?<=[a-z])(?=[A-Z])|[_-]", " ", names).lower()
+        # One name per line.  A heading's id is an anchor made of its text, an article's label is its title.
+        names = "\n".join(
+            "\n".join(v.split()) if k != "aria-label" else " ".join(v.split()) for k, v in attrs
+            if v and (k in ("class", "role") or (k == "id" and tag not in HEADINGS) or (k == "aria-label" and tag != "article")))
+        names = re.sub(r"(?<=[a-z])(?=[A-Z])|[_-]+", " ", names).lower()
         self.at = _Element(tag, names, self.at)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

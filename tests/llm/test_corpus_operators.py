@@ -189,6 +189,23 @@ def test_main_text_is_the_article_alone(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("wrapped", [
+    '<div class="content has-sidebar"><article>{}</article></div>',
+    '<div id="page" class="site comments-open"><article>{}</article></div>',
+    '<div class="right-sidebar"><main>{}</main></div>',
+    '<article class="post category-social tag-search">{}</article>',
+    '<div class="layout page-with-sidebar"><div class="post">{}</div><div class="sidebar"><p>Read our other stories too.</p></div></div>',
+])
+def test_names_of_other_parts_do_not_hide_an_article(wrapped):
+    # Pages made up for the test.
+    prose = "The storm reached the coast on Monday and went on to the hills. " * 8
+    inner = f'<header class="entry-header"><h1 id="search-goes-on">Search goes on</h1></header><p>{prose}</p>'
+    page = ('<body><header class="site-header"><p>Our site</p></header>' + wrapped.format(inner)
+            + '<div class="comment-list"><article><p>What a great story, thank you!</p></article></div>'
+            + '<div class="footer-content"><p>All rights reserved by us.</p></div></body>')
+    assert main_text.main_text(page) == f"Search goes on\n{prose.strip()}"
+
+
 def test_cut_is_the_cheapest_labelling():
     draw = random.Random(8)
     for _ in range(60):
