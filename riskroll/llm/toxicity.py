@@ -14,7 +14,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ UNSPACED_RANGES = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950
                    (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x323AF))
 #: Nearest examples that vote, and examples in a block of the index.
 NEIGHBOURS, BLOCK = 15, 64
+#: Blocks opened one by one before all examples are compared at once.
+SINGLE_BLOCKS = 4
 #: Weight of the overall toxic share beside the votes, and steps of the calibration table.
 PRIOR_WEIGHT, STEPS = 0.5, 10
 
@@ -193,9 +195,18 @@ class Votes:
         """
         bounds = weights @ self.largest[terms]
         found, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
+        for opened, block in enumerate(np.argsort(-bounds, kind="stable")):
             if bounds[block] <= 0 or (len(found) == NEIGHBOURS and bounds[block] <= scores[-1] + 1e-9):
                 break
+            if opened == SINGLE_BLOCKS:
+                every = np.zeros(len(self.ids))
+                for term, weight in zip(terms, weights, strict=True):
+                    example, value = self.postings[term]
+                    every[example] += weight * value
+                found = np.flatnonzero(every)
+                found = found[found != without]
+                best = np.lexsort((found, -every[found].round(9)))[:NEIGHBOURS]
+                return found[best], every[found[best]]
             here = np.zeros(BLOCK)
             for term, weight in zip(terms, weights, strict=True):
                 example, value = self.postings[term]
@@ -280,7 +291,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         votes = shared.value
 
-        def one(terms: list[int], counts: list[int]) -> tuple[float, list[dict]]:
+        @lru_cache(maxsize=10_000)
+        def one(terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list[dict]]:
             if not terms or not len(votes.ids):
                 return votes.without, []
             terms = np.array(terms)
@@ -291,7 +303,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
         for batch in batches:
             rows = zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist(), strict=True)
-            scores, evidence = zip(*(one(*row) for row in rows), strict=True) if batch.num_rows else ((), ())
+            scores, evidence = zip(*(one(*map(tuple, row)) for row in rows), strict=True) if batch.num_rows else ((), ())
             kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()),
