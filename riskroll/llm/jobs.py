@@ -1,4 +1,4 @@
-"""Corpus jobs over the named tables: ``documents``, ``pages``, ``labels`` and ``embeddings``.
+"""Corpus jobs over the named tables: ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each job takes a session and the folder with the tables, applies one operator
 to the whole table and returns the full result.
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from riskroll.llm import (
     exact_dedup,
     language_id,
+    lexical_search,
     main_text,
     near_duplicates,
+    packing,
     sentence_pieces,
     source_mixing,
     token_counts,
@@ -67,6 +69,18 @@ def tokenised_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, each ended by id 0, packed into sequences of 1,024 tokens."""
+    docs = token_files.encode(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    pieces = packing.pack(docs.withColumn("loss_from", F.lit(0)))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fifth of all documents, on which no classifier learns."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0

@@ -76,7 +76,8 @@ def encode(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         tokens, "doc_id long, n_tokens long, wide boolean, checksum long, ids binary")
 
 
-def _row_ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+def row_ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The ids of each row that ``encode`` made."""
     for wide, raw in zip(batch.column("wide").to_pylist(), batch.column("ids"), strict=True):
         yield np.frombuffer(raw.as_buffer(), "<u4" if wide else "<u2")
 
@@ -87,7 +88,7 @@ def count_ids(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in _row_ids(batch):
+            for ids in row_ids(batch):
                 here = np.bincount(ids, minlength=len(total))
                 here[: len(total)] += total
                 total = here
@@ -115,7 +116,7 @@ def write_corpus(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_part = 0
         for batch in batches:
-            packed = [pack(rank_of[ids]) for ids in _row_ids(batch)]
+            packed = [pack(rank_of[ids]) for ids in row_ids(batch)]
             part, *columns = [batch.column(name) for name in ("part", "doc_id", "n_tokens", "checksum")]
             sizes = batch.column("n_tokens").to_numpy()
             earlier = in_part + np.cumsum(sizes) - sizes
