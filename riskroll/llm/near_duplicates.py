@@ -1,22 +1,26 @@
 """Exact Jaccard join of word n-gram sets by partitioning their universe.
 
 Two sets of ``n`` shingles with a Jaccard similarity of at least 3/4 differ in
-at most ``2 n / 7`` shingles.  A hash deals all possible shingles to segments,
-more of them than that, so in similar sets some segments hold exactly the same
-shingles.  A set is found by the hashes of its segments' contents:
-
-* The number of segments depends on the band of sizes.  A set also looks up
-  the next lower band if smaller sets there can be similar to it.
-* Very small sets are one segment and may differ in one shingle; they are found
-  by the set itself and by all sets that lack one of its shingles.
-* A set with more segments than it needs passes over those that most other sets
-  share, so passages common to many texts cost little.
-
-Candidates whose sizes and shingle parities allow it are verified on their whole
-shingle sets.  Texts with equal sets
-are one set from the start.  Large groups of near copies are first tied
-together by comparing each member with one or two others that share a segment;
-pairs are only formed between sets that are not connected yet.
+at most ``2 n / 7`` shingles.  A hash deals all possible shingles to parts of
+about 100 to 200 shingles of a set, and each part to segments.  Similar sets
+differ in no more than their share in at least one part, and that part has more
+segments than that, so some of its segments hold exactly the same shingles.  A
+set is found by the hashes of its segments' contents:
+
+* The numbers of parts and segments depend on the band of sizes.  A set also
+  looks up the next lower band if smaller sets there can be similar to it.
+* Very small sets are one segment and may differ in one shingle; larger ones
+  look them up by what is left without each of their shingles.
+* A set has more segments than it needs and passes over those that most other
+  sets share, so passages common to many texts cost little.
+
+Candidates must also be close enough in size and in the shingle parities of the
+part where they meet.  As a part is small, its parities tell even sets that
+share half of their shingles apart from similar ones, so that few pairs beside
+the similar ones are formed and verified on their whole shingle sets.  Texts
+with equal sets are one set from the start.  Large groups of near copies are
+first tied together by comparing each member with one or two others that share
+a segment; pairs are only formed between sets that are not connected yet.
 """
 
 from __future__ import annotations
@@ -37,11 +41,10 @@ WORDS = 5
 SHARE, PART = 75, 100
 #: Sizes up to this one are compared as wholes with one deletion.
 SMALL = 5
-#: Columns with the parities of a set.
+#: Columns with the parities of a part of a set.
 PARITIES = ("parity_0", "parity_1", "parity_2", "parity_3")
 #: Times that each set is compared with one other of its segment before pairs are formed.
 STAR_ROUNDS = 2
-CERTAINTY = 28
 _FACTORS = mix_bits(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -79,87 +82,122 @@ def band_of(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes <= SMALL, 0, np.floor(np.log2(np.maximum(sizes, 1) / (SMALL + 1))).astype(np.int64) + 1)
 
 
+def largest_in(band: np.ndarray) -> np.ndarray:
+    """The largest size of each band."""
+    return (SMALL + 1) * 2 ** np.maximum(band, 0) - 1
+
+
+def parts_in(band: np.ndarray) -> np.ndarray:
+    """Parts in each band: one for sets below 192 shingles, then doubling with the sizes."""
+    return 2 ** np.maximum(band - 5, 0)
+
+
 def segments_in(band: np.ndarray) -> np.ndarray:
-    """Segments in each band.
+    """Segments in each part.
 
     So many that sets nearly always fill more of them than they may differ in;
     for a set that does not, the chance is below 1e-9.
     """
-    lower = (SMALL + 1) * 2.0 ** (band - 1)
-    return np.where(lower < 12, 256, np.where(lower < 48, 64, np.ceil(1.2 * lower))).astype(np.int64)
+    return np.array([1, 256, 64, 64, 60, 84])[np.clip(band, 0, 5)]
+
+
+def _segments(shingles: np.ndarray, band: np.ndarray) -> np.ndarray:
+    """The segment of each shingle among those of all parts, one part's after the other's."""
+    return (mix_bits(shingles) >> np.uint64(33)).astype(np.int64) % (parts_in(band) * segments_in(band))
 
 
-def _signatures(shingles: np.ndarray, sizes: np.ndarray, own: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Signature, set number and spare segments for sets in their own band, or in the next lower one."""
+def may_differ(sizes: np.ndarray, largest: np.ndarray) -> np.ndarray:
+    """In how many shingles sets may differ from a similar one of at most the size ``largest``."""
+    return (sizes + largest) * (PART - SHARE) // (PART + SHARE)
+
+
+def _signatures(shingles: np.ndarray, sizes: np.ndarray, own: bool) -> dict[str, np.ndarray]:
+    """Signatures of sets in their own band, or in the next lower one (see ``sign_sets``; ``number`` is the set's)."""
     band = band_of(sizes)
+    first_part = np.zeros(len(sizes), np.int64)
+    largest = sizes
     if not own:
-        band = band - 1
-        lowest = np.where(band == 0, SMALL, (SMALL + 1) * 2.0**band - 1)
-        takes_part = (band >= 0) & (PART * lowest >= SHARE * sizes) & (sizes > 0)
-    else:
-        takes_part = sizes > 0
+        first_part, band = parts_in(band), band - 1
+        largest = np.minimum(sizes, largest_in(band))
+    takes_part = (sizes > 0) & (band >= 0) & (PART * largest >= SHARE * sizes)
     number = np.repeat(np.arange(len(sizes)), sizes)
     use = takes_part[number]
     number, shingle = number[use], shingles[use]
     whole = band[number] == 0
     seed = mix_bits(band.astype(np.uint64) + np.uint64(99))
 
-    # Small sets: the whole, and the whole without each shingle.
+    # Small sets: the whole, to be found, and the whole without each shingle, to find others.
     at = np.flatnonzero(whole)
     total = np.zeros(len(sizes), np.uint64)
     np.add.at(total, number[at], shingle[at])
-    small = np.unique(number[at])
-    found = [mix_bits(total[small] ^ seed[small]), mix_bits((total[number[at]] - shingle[at]) ^ seed[number[at]])]
-    sets, spare = [small, number[at]], [np.zeros(len(small), np.int64), np.zeros(len(at), np.int64)]
+    small = np.unique(number[at]) if own else np.zeros(0, np.int64)
+    at = at[sizes[number[at]] > PART // (PART - SHARE) - 1]
+    zeros = np.zeros(len(small) + len(at), np.int64)
+    found = [{
+        "signature": np.concatenate([mix_bits(total[small] ^ seed[small]), mix_bits((total[number[at]] - shingle[at]) ^ seed[number[at]])]),
+        "number": np.concatenate([small, number[at]]), "spare": zeros, "part": first_part[np.concatenate([small, number[at]])],
+        "parts": zeros + 1, "own": np.arange(len(zeros)) < len(small)}]
 
     number, shingle = number[~whole], shingle[~whole]
-    segment = (mix_bits(shingle) >> np.uint64(33)).astype(np.int64) % segments_in(band)[number]
-    order = np.argsort(number * (1 << 31) + segment, kind="stable")
-    number, segment, shingle = number[order], segment[order], shingle[order]
     if len(number):
+        segment = _segments(shingle, band[number])
+        order = np.argsort(number * (1 << 31) + segment, kind="stable")
+        number, segment, shingle = number[order], segment[order], shingle[order]
         first = np.flatnonzero(np.concatenate([[True], (number[1:] != number[:-1]) | (segment[1:] != segment[:-1])]))
-        content, number = np.add.reduceat(shingle, first), number[first]
-        found.append(mix_bits(content ^ seed[number] + mix_bits(segment[first].astype(np.uint64))))
-        sets.append(number)
-        needed = 2 * sizes * (PART - SHARE) // (PART + SHARE) + 1
-        spare.append((np.bincount(number, minlength=len(sizes)) - needed)[number])
-    return np.concatenate(found).view(np.int64), np.concatenate(sets), np.concatenate(spare)
-
-
-def _parities(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """Parity of the number of shingles of each set in ``64 * len(PARITIES)`` classes, 64 to a number.
-
-    Two sets differ in at least as many shingles as their parities do in bits.
+        content, number, segment = np.add.reduceat(shingle, first), number[first], segment[first]
+        part, parts = segment // segments_in(band[number]), parts_in(band[number])
+        starts = np.flatnonzero(np.concatenate([[True], (number[1:] != number[:-1]) | (part[1:] != part[:-1])]))
+        filled = np.diff(np.append(starts, len(number)))
+        found.append({
+            "signature": mix_bits(content ^ seed[number] + mix_bits(segment.astype(np.uint64))), "number": number,
+            "spare": np.repeat(filled, filled) - may_differ(sizes, largest)[number] // parts - 1,
+            "part": first_part[number] + part, "parts": parts, "own": np.full(len(number), own)})
+    return {name: np.concatenate([f[name] for f in found]) for name in found[0]}
+
+
+def _parities(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parities of the shingles in 256 classes, for each part in a set's own band and then in the next lower one.
+
+    Four numbers hold the parities of a part; also returns how many numbers each
+    set has.  Two parts differ in at least as many shingles as in parities.
     """
-    bits = np.uint64(1) << (shingles >> np.uint64(58))
-    place = shingles >> np.uint64(50) & np.uint64(len(PARITIES) - 1)
-    filled = sizes > 0
-    first = (np.cumsum(sizes) - sizes)[filled]
-    out = []
-    for i in range(len(PARITIES)):
-        parity = np.zeros(len(sizes), np.uint64)
-        if len(first):
-            parity[filled] = np.bitwise_xor.reduceat(np.where(place == i, bits, np.uint64(0)), first)
-        out.append(parity.view(np.int64))
-    return out
+    band = band_of(sizes)
+    own, lower = parts_in(band), parts_in(band - 1)
+    ends = np.cumsum(own + lower)
+    number = np.repeat(np.arange(len(sizes)), sizes)
+    bit = np.uint64(1) << (shingles >> np.uint64(58))
+    word = (shingles >> np.uint64(50) & np.uint64(len(PARITIES) - 1)).astype(np.int64)
+    out = np.zeros((int(ends[-1]) if len(ends) else 0, len(PARITIES)), np.uint64)
+    for of, first in ((band, ends - own - lower), (np.maximum(band - 1, 0), ends - lower)):
+        of = of[number]
+        np.bitwise_xor.at(out, (first[number] + _segments(shingles, of) // segments_in(of), word), bit)
+    return out.reshape(-1).view(np.int64), (own + lower) * len(PARITIES)
 
 
 def measure_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and parities of every row."""
+    """``doc_id``, ``n_shingles``, ``set_id`` and ``parities`` of every row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column("text")):
                 shingles, sizes = shingle_sets(data, offsets)
+                parities, lengths = _parities(shingles, sizes)
+                edges = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first:last], pa.array(sizes, pa.int64()), pa.array(_set_ids(shingles, sizes)),
-                     *map(pa.array, _parities(shingles, sizes))], ["doc_id", "n_shingles", "set_id", *PARITIES])
+                     pa.ListArray.from_arrays(edges, parities)], ["doc_id", "n_shingles", "set_id", "parities"])
 
-    return docs.mapInArrow(measure, "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{p} long" for p in PARITIES))
+    return docs.mapInArrow(measure, "doc_id long, n_shingles long, set_id long, parities array<long>")
 
 
 def sign_sets(docs: DataFrame) -> DataFrame:
-    """Signatures of every set: ``signature``, ``set_id``, ``size``, ``spare`` segments and whether in its ``own`` band."""
+    """Signatures of every set by which similar ones are found.
+
+    Each has the ``set_id`` and ``size`` of its set, the place of its ``part``
+    among the set's parities and the number of ``parts``, how many of the part's
+    signatures are ``spare``, and whether it is the set's ``own``, by which it
+    can be found, or only serves to find others.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,47 +208,31 @@ def sign_sets(docs: DataFrame) -> DataFrame:
                 once[np.unique(ids, return_index=True)[1]] = True
                 shingles, sizes, ids = shingles[np.repeat(once, sizes)], sizes[once], ids[once]
                 for own in (True, False):
-                    signature, number, spare = _signatures(shingles, sizes, own)
+                    found = _signatures(shingles, sizes, own)
+                    number = found["number"]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(signature), pa.array(ids[number]), pa.array(sizes[number], pa.int32()),
-                         pa.array(spare, pa.int32()), pa.array(np.full(len(number), own))],
-                        ["signature", "set_id", "size", "spare", "own"])
-
-    return docs.select("text").mapInArrow(sign, "signature long, set_id long, size int, spare int, own boolean")
+                        [pa.array(found["signature"].view(np.int64)), pa.array(ids[number]), pa.array(sizes[number], pa.int32()),
+                         *[pa.array(found[name], pa.int32()) for name in ("part", "parts", "spare")], pa.array(found["own"])],
+                        ["signature", "set_id", "size", "part", "parts", "spare", "own"])
 
-
-def _most_differing(size: Column) -> Column:
-    """In how many shingles a set may differ from a similar one that is no larger."""
-    return F.floor(2 * size * (PART - SHARE) / (PART + SHARE))
-
-
-def _is_asked() -> Column:
-    """Which of its segments a set looks similar ones up by.
-
-    All but the costliest ``spare`` ones always suffice.  A large set shares so
-    many segments with each similar one that a random choice is cheaper: that
-    all of them are missed has a chance of exp(-CERTAINTY), about 1e-12.
-    """
-    shared_at_least, needed = F.col("spare") + 1, _most_differing(F.col("size")) + 1
-    chance = F.pmod(F.xxhash64("signature"), F.lit(1 << 30)) / (1 << 30)
-    few = CERTAINTY * (shared_at_least + needed) < needed * shared_at_least
-    return F.when(few, chance * shared_at_least < CERTAINTY).otherwise(F.col("cost_rank") > F.col("spare"))
+    return docs.select("text").mapInArrow(sign, "signature long, set_id long, size int, part int, parts int, spare int, own boolean")
 
 
 def _may_be_similar(a: str, b: str) -> Column:
-    """Whether sizes and parities of the sets with these column prefixes allow that they are similar."""
+    """Whether sizes and parities allow that the sets with these column prefixes differ little in the part where they meet."""
     size_a, size_b = F.col(f"{a}size"), F.col(f"{b}size")
     differing = sum((F.bit_count(F.col(a + p).bitwiseXOR(F.col(b + p))) for p in PARITIES), F.lit(0))
     return (PART * F.least(size_a, size_b) >= SHARE * F.greatest(size_a, size_b)) & (
-        (PART + SHARE) * differing <= (PART - SHARE) * (size_a + size_b))
+        (PART + SHARE) * F.col(f"{a}parts") * differing <= (PART - SHARE) * (size_a + size_b))
 
 
 def _unconnected(shared: DataFrame, parities: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of segments whose sets are not all in one component yet, with each set's ``component`` and parities."""
+    """Rows of segments whose sets are not all in one component yet, with each set's ``component`` and the part's parities."""
     same = Window.partitionBy("signature")
     known = parities.join(groups.toDF("set_id", "component"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    return shared.join(known, "set_id").select(
+    of_part = [F.get("parities", F.col("part") * len(PARITIES) + i).alias(p) for i, p in enumerate(PARITIES)]
+    return shared.join(known, "set_id").select(*shared.columns, "component", *of_part).select(
         "*", F.min("component").over(same).alias("first"), F.max("component").over(same).alias("last")
     ).where("first < last").drop("first", "last")
 
@@ -261,17 +283,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
     sets = cut_lineage(measure_sets(docs))
 
-    same, one_set = Window.partitionBy("signature"), Window.partitionBy("set_id", "own")
+    same, one_part = Window.partitionBy("signature"), Window.partitionBy("set_id", "own", "part")
     signed = sign_sets(docs).withColumn("alone", F.min("set_id").over(same) == F.max("set_id").over(same)).where("NOT alone")
-    # A similar set shares all segments but those in which the two differ, so sets that share fewer have no links.
-    differing = F.when(F.col("own"), F.floor(F.col("size") / 3)).otherwise(_most_differing(F.col("size")))
-    least = F.col("spare") + 1 + _most_differing(F.col("size")) - differing
-    close = signed.withColumn("shares", F.count(F.lit(1)).over(one_set)).where(F.col("shares") >= least)
+    # A similar set shares all segments of some part but those in which the two differ, so parts that share fewer have no links.
+    # A set may differ more from a larger one, by which it is found, than from a smaller one that it finds.
+    by_larger = F.expr(f"size * {PART - SHARE} DIV {SHARE} DIV parts") - F.expr(f"2 * size * {PART - SHARE} DIV {PART + SHARE} DIV parts")
+    least = F.col("spare") + 1 - F.when(F.col("own"), by_larger).otherwise(0)
+    close = signed.withColumn("shares", F.count(F.lit(1)).over(one_part)).where(F.col("shares") >= least)
     shared = cut_lineage(close.select(
-        "signature", "set_id", "size", "spare", "own", F.count(F.lit(1)).over(same).alias("sharing")).where("sharing > 1"))
+        "signature", "set_id", "size", "part", "parts", "spare", "own", F.count(F.lit(1)).over(same).alias("sharing")).where("sharing > 1"))
 
     # Stars: each set is compared with one other of its segment, with another one each time.
-    parities = cut_lineage(sets.groupBy("set_id").agg(*[F.first(p).alias(p) for p in PARITIES]))
+    parities = cut_lineage(sets.dropDuplicates(["set_id"]).select("set_id", "parities"))
     links = tried = cut_lineage(shared.sparkSession.createDataFrame([], "left long, right long"))
     groups = links.toDF("set_id", "component")
     for number in range(STAR_ROUNDS):
@@ -286,10 +309,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         groups = connected_components(links)
 
     # What the stars left apart: every pair of unconnected sets that share a segment which the larger one needs.
-    costly = Window.partitionBy("set_id", "own").orderBy(F.desc("sharing"), "signature")
-    apart = cut_lineage(_unconnected(shared.withColumn("cost_rank", F.row_number().over(costly)), parities, groups))
-    asked = ["set_id", "size", "component", *PARITIES]
-    asking = apart.where(_is_asked()).select("signature", *[F.col(c).alias(f"r_{c}") for c in asked])
+    costly = Window.partitionBy("set_id", "own", "part").orderBy(F.desc("sharing"), "signature")
+    apart = cut_lineage(_unconnected(shared, parities, groups).withColumn("cost_rank", F.row_number().over(costly)))
+    asking = apart.where("cost_rank > spare").select("signature", *[F.col(c).alias(f"r_{c}") for c in ("set_id", "size", "component", *PARITIES)])
     pairs = asking.join(apart.where("own"), "signature").where(
         (F.col("r_component") != F.col("component")) & (F.col("size") <= F.col("r_size")) & _may_be_similar("", "r_"))
     pairs = pairs.select(F.least("set_id", "r_set_id").alias("left"), F.greatest("set_id", "r_set_id").alias("right")).distinct()
