@@ -114,10 +114,9 @@ def may_differ(sizes: np.ndarray, largest: np.ndarray) -> np.ndarray:
 def _signatures(shingles: np.ndarray, sizes: np.ndarray, own: bool) -> dict[str, np.ndarray]:
     """Signatures of sets in their own band, or in the next lower one (see ``sign_sets``; ``number`` is the set's)."""
     band = band_of(sizes)
-    first_part = np.zeros(len(sizes), np.int64)
     largest = sizes
     if not own:
-        first_part, band = parts_in(band), band - 1
+        band = band - 1
         largest = np.minimum(sizes, largest_in(band))
     takes_part = (sizes > 0) & (band >= 0) & (PART * largest >= SHARE * sizes)
     number = np.repeat(np.arange(len(sizes)), sizes)
@@ -135,8 +134,7 @@ def _signatures(shingles: np.ndarray, sizes: np.ndarray, own: bool) -> dict[str,
     zeros = np.zeros(len(small) + len(at), np.int64)
     found = [{
         "signature": np.concatenate([mix_bits(total[small] ^ seed[small]), mix_bits((total[number[at]] - shingle[at]) ^ seed[number[at]])]),
-        "number": np.concatenate([small, number[at]]), "spare": zeros, "part": first_part[np.concatenate([small, number[at]])],
-        "parts": zeros + 1, "own": np.arange(len(zeros)) < len(small)}]
+        "number": np.concatenate([small, number[at]]), "spare": zeros, "part": zeros, "own": np.arange(len(zeros)) < len(small)}]
 
     number, shingle = number[~whole], shingle[~whole]
     if len(number):
@@ -151,27 +149,34 @@ def _signatures(shingles: np.ndarray, sizes: np.ndarray, own: bool) -> dict[str,
         found.append({
             "signature": mix_bits(content ^ seed[number] + mix_bits(segment.astype(np.uint64))), "number": number,
             "spare": np.repeat(filled, filled) - may_differ(sizes, largest)[number] // parts - 1,
-            "part": first_part[number] + part, "parts": parts, "own": np.full(len(number), own)})
+            "part": part, "own": np.full(len(number), own)})
     return {name: np.concatenate([f[name] for f in found]) for name in found[0]}
 
 
 def _parities(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Parities of the shingles in 256 classes, for each part in a set's own band and then in the next lower one.
+    """Parities of the shingles in 256 classes, for each part in a set's own band.
 
     Four numbers hold the parities of a part; also returns how many numbers each
     set has.  Two parts differ in at least as many shingles as in parities.
     """
     band = band_of(sizes)
-    own, lower = parts_in(band), parts_in(band - 1)
-    ends = np.cumsum(own + lower)
+    parts = parts_in(band)
+    first = np.cumsum(parts) - parts
     number = np.repeat(np.arange(len(sizes)), sizes)
-    bit = np.uint64(1) << (shingles >> np.uint64(58))
+    band = band[number]
+    place = first[number] + _segments(shingles, band) // segments_in(band)
     word = (shingles >> np.uint64(50) & np.uint64(len(PARITIES) - 1)).astype(np.int64)
-    out = np.zeros((int(ends[-1]) if len(ends) else 0, len(PARITIES)), np.uint64)
-    for of, first in ((band, ends - own - lower), (np.maximum(band - 1, 0), ends - lower)):
-        of = of[number]
-        np.bitwise_xor.at(out, (first[number] + _segments(shingles, of) // segments_in(of), word), bit)
-    return out.reshape(-1).view(np.int64), (own + lower) * len(PARITIES)
+    out = np.zeros(int(parts.sum()) * len(PARITIES), np.uint64)
+    np.bitwise_xor.at(out, place * len(PARITIES) + word, np.uint64(1) << (shingles >> np.uint64(58)))
+    return out.view(np.int64), parts * len(PARITIES)
+
+
+def _part_parities() -> list[Column]:
+    """Parities of the part to which a signature belongs: a part of the lower band joins two of the set's own, if it has more."""
+    at = [F.get("parities", F.col("part") * len(PARITIES) + i) for i in range(len(PARITIES))]
+    other = [F.get("parities", (F.col("part") + F.col("parts")) * len(PARITIES) + i) for i in range(len(PARITIES))]
+    alone = F.col("own") | (F.size("parities") == len(PARITIES))
+    return [F.when(alone, a).otherwise(a.bitwiseXOR(b)).alias(p) for a, b, p in zip(at, other, PARITIES, strict=True)]
 
 
 def measure_sets(docs: DataFrame) -> DataFrame:
@@ -191,13 +196,7 @@ def measure_sets(docs: DataFrame) -> DataFrame:
 
 
 def sign_sets(docs: DataFrame) -> DataFrame:
-    """Signatures of every set by which similar ones are found.
-
-    Each has the ``set_id`` and ``size`` of its set, the place of its ``part``
-    among the set's parities and the number of ``parts``, how many of the part's
-    signatures are ``spare``, and whether it is the set's ``own``, by which it
-    can be found, or only serves to find others.
-    """
+    """``signature``, ``set_id`` and ``facts`` (see ``_unpacked``) for all signatures by which similar sets are found."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,12 +209,27 @@ def sign_sets(docs: DataFrame) -> DataFrame:
                 for own in (True, False):
                     found = _signatures(shingles, sizes, own)
                     number = found["number"]
+                    facts = (sizes[number] << 32) + (found["part"] << 8) + (np.maximum(found["spare"], 0) << 1) + found["own"]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found["signature"].view(np.int64)), pa.array(ids[number]), pa.array(sizes[number], pa.int32()),
-                         *[pa.array(found[name], pa.int32()) for name in ("part", "parts", "spare")], pa.array(found["own"])],
-                        ["signature", "set_id", "size", "part", "parts", "spare", "own"])
+                        [pa.array(found["signature"].view(np.int64)), pa.array(ids[number]), pa.array(facts)],
+                        ["signature", "set_id", "facts"])
 
-    return docs.select("text").mapInArrow(sign, "signature long, set_id long, size int, part int, parts int, spare int, own boolean")
+    return docs.select("text").mapInArrow(sign, "signature long, set_id long, facts long")
+
+
+def _unpacked(signed: DataFrame) -> DataFrame:
+    """``signed`` with the facts that its signatures carry in one number, as most of them go soon after they are shuffled.
+
+    These are the ``size`` of the set, the ``part`` of the signature out of how
+    many ``parts``, how many of the part's signatures are ``spare``, and whether
+    it is the set's ``own``, by which it can be found, or only serves to find
+    others.
+    """
+    size, own = F.shiftright("facts", 32).cast("int"), F.col("facts") % 2 == 1
+    doublings = F.length(F.bin(F.floor(size / (SMALL + 1)))) - 5 - F.when(own, 0).otherwise(1)
+    return signed.select("*", size.alias("size"), own.alias("own"), (F.shiftright("facts", 8) % (1 << 24)).cast("int").alias("part"),
+                         F.pow(F.lit(2), F.greatest(doublings, F.lit(0))).cast("int").alias("parts"),
+                         (F.shiftright("facts", 1) % (1 << 7)).cast("int").alias("spare")).drop("facts")
 
 
 def _may_be_similar(a: str, b: str) -> Column:
@@ -231,8 +245,7 @@ def _unconnected(shared: DataFrame, parities: DataFrame, groups: DataFrame) -> D
     same = Window.partitionBy("signature")
     known = parities.join(groups.toDF("set_id", "component"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    of_part = [F.get("parities", F.col("part") * len(PARITIES) + i).alias(p) for i, p in enumerate(PARITIES)]
-    return shared.join(known, "set_id").select(*shared.columns, "component", *of_part).select(
+    return shared.join(known, "set_id").select(*shared.columns, "component", *_part_parities()).select(
         "*", F.min("component").over(same).alias("first"), F.max("component").over(same).alias("last")
     ).where("first < last").drop("first", "last")
 
@@ -283,15 +296,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
     sets = cut_lineage(measure_sets(docs))
 
-    same, one_part = Window.partitionBy("signature"), Window.partitionBy("set_id", "own", "part")
-    signed = sign_sets(docs).withColumn("alone", F.min("set_id").over(same) == F.max("set_id").over(same)).where("NOT alone")
+    same, one_part = Window.partitionBy("signature"), Window.partitionBy("set_id", "facts")
+    signed = sign_sets(docs).withColumn("alone", F.min("set_id").over(same) == F.max("set_id").over(same)).where("NOT alone").drop("alone")
     # A similar set shares all segments of some part but those in which the two differ, so parts that share fewer have no links.
     # A set may differ more from a larger one, by which it is found, than from a smaller one that it finds.
     by_larger = F.expr(f"size * {PART - SHARE} DIV {SHARE} DIV parts") - F.expr(f"2 * size * {PART - SHARE} DIV {PART + SHARE} DIV parts")
     least = F.col("spare") + 1 - F.when(F.col("own"), by_larger).otherwise(0)
-    close = signed.withColumn("shares", F.count(F.lit(1)).over(one_part)).where(F.col("shares") >= least)
-    shared = cut_lineage(close.select(
-        "signature", "set_id", "size", "part", "parts", "spare", "own", F.count(F.lit(1)).over(same).alias("sharing")).where("sharing > 1"))
+    close = _unpacked(signed.withColumn("shares", F.count(F.lit(1)).over(one_part))).where(F.col("shares") >= least).drop("shares")
+    shared = cut_lineage(close.withColumn("sharing", F.count(F.lit(1)).over(same)).where("sharing > 1"))
 
     # Stars: each set is compared with one other of its segment, with another one each time.
     parities = cut_lineage(sets.dropDuplicates(["set_id"]).select("set_id", "parities"))

@@ -90,7 +90,7 @@ def test_parities_reject_sets_that_share_half():
     sizes = np.full(30, 400)
     parities, lengths = nd._parities(np.concatenate(sets), sizes)
     parts = nd.parts_in(nd.band_of(sizes))[0]
-    own = parities.reshape(30, -1, 4)[:, :parts].view(np.uint64)
+    own = parities.reshape(30, parts, 4).view(np.uint64)
     differing = np.bitwise_count(own[:, None] ^ own[None]).sum(axis=3)[np.triu_indices(30, 1)]
-    assert lengths.tolist() == [4 * (parts + nd.parts_in(nd.band_of(sizes) - 1)[0])] * 30
+    assert lengths.tolist() == [4 * parts] * 30
     assert (differing * parts * 7 <= 800).any(axis=1).mean() < 0.01
