@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskroll.plans import drift
 from riskroll.plans.coded import coded_features
 from riskroll.plans.dense import drop_sparse, fit_dense, sparse_column_report, to_long
 from riskroll.plans.features import applicant_features, previous_mode_codes
@@ -63,6 +64,11 @@ def tree_ready_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded_features(stored_features(spark, data_dir), ENTITY_KEY, LABEL, FLAG)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the test applicants differ from the training applicants in every feature of the boosted trees."""
+    return drift.feature_drift(cut_lineage(tree_ready_features(spark, data_dir)), FLAG)
+
+
 def _prepare(spark: SparkSession, data_dir: str, train_only: bool):
     feats = stored_features(spark, data_dir)
     prep = fit_dense(feats, [ENTITY_KEY, LABEL, FLAG], F.col(FLAG) if train_only else None)

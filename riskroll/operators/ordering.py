@@ -27,6 +27,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskroll.sources.checkpoint import cut_lineage
+
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 
@@ -51,13 +53,13 @@ def _bucket_splits(df: DataFrame, proxy: str, n_buckets: int) -> list[float]:
 def _with_bucket(df: DataFrame, proxy: str, cuts: list[float], out: str) -> DataFrame:
     """Add the index of the bucket of ``proxy``: the number of cut points at or below it.
 
-    ``Bucketizer`` binary-searches the cut points inside the JVM.
+    ``Bucketizer`` binary-searches the cut points inside the JVM.  NaN comes last, as in Spark's own order.
     """
     if not cuts:
         return df.withColumn(out, F.lit(0))
     splits = [-math.inf, *cuts, math.inf]
     df = df.withColumn("__proxy_d", F.col(proxy).cast("double"))
-    b = Bucketizer(splits=splits, inputCol="__proxy_d", outputCol="__bucket_d", handleInvalid="error")
+    b = Bucketizer(splits=splits, inputCol="__proxy_d", outputCol="__bucket_d", handleInvalid="keep")
     return b.transform(df).withColumn(out, F.col("__bucket_d").cast("int")).drop("__proxy_d", "__bucket_d")
 
 
@@ -74,7 +76,7 @@ def running_totals(
 
     ``order`` must be unique within a group.  ``proxy`` is a numeric, non-null
     expression that never decreases along ``order``.  ``sums`` maps output
-    names to the value summed.
+    names to the value summed.  ``df`` is computed once and stored for the passes over it.
     """
     sums = dict(sums or {})
     if position:
@@ -82,6 +84,7 @@ def running_totals(
     base = df.withColumn("__proxy", proxy)
     for name, value in sums.items():
         base = base.withColumn(f"__v_{name}", value)
+    base = cut_lineage(base)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     n = base.count()

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from riskroll.functions.columns import numeric_columns
+from riskroll.models.trees import TreeModel
 from riskroll.operators.rollups import latest_part, mean_part, weighted_mean_part
 from riskroll.sources.tables import ENTITY_KEY, SCHEMAS
 from riskroll.streaming.results import KeyedResultTable
@@ -58,12 +59,12 @@ def pos_latest_row_stream(spark: SparkSession, source: str, out_folder: str, che
     return table.current(spark).select(*stream.columns)
 
 
-def scoring_stream(spark: SparkSession, source: str, features: DataFrame, model, out_folder: str,
+def scoring_stream(spark: SparkSession, source: str, histories: DataFrame, model: TreeModel, out_folder: str,
                    checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Scores of arriving test applications: ``(sk_id_curr, probability, prediction)``."""
     arrivals = file_stream(spark, source, SCHEMAS["application_test"], files_per_batch)
     table = _table(out_folder, [ENTITY_KEY, "probability", "prediction"])
-    run_to_end(start_scoring(arrivals, features, ENTITY_KEY, model, table, checkpoint))
+    run_to_end(start_scoring(arrivals, histories, model, table, checkpoint))
     return table.current(spark)
 
 

@@ -1,69 +1,100 @@
-import math
-import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskroll.models import trees, tuning
+from riskroll.models import calibration, trees, tuning
 from riskroll.operators import metrics, sampling
 
 
-@pytest.fixture(scope="module")
-def planted(spark):
-    # Made-up applicants with a planted signal in x1 and in the category.
+def made_up(spark, values):
+    """Applicants with a planted signal in x1 and in a text column with ``values`` values, a third of them risky."""
     random.seed(11)
     rows = []
-    for i in range(600):
+    for i in range(900):
         x1 = random.gauss(0, 1)
         x2 = random.random() if random.random() > 0.2 else None
-        cat = random.choice(["a", "b", "c", None])
-        z = 1.5 * x1 + (1.0 if cat == "b" else 0.0) + random.gauss(0, 1)
-        rows.append((i, x1, x2, cat, int(z > 1.2), i % 7 != 0))
+        cat = random.randrange(values)
+        z = 0.7 * x1 + (2.5 if cat % 3 == 0 else 0.0) + random.gauss(0, 0.5)
+        rows.append((i, x1, x2, f"v{cat * 7919 % 1009}" if cat else None, int(z > 1.5), i % 7 != 0))
     df = spark.createDataFrame(rows, "k long, x1 double, x2 double, cat string, y int, is_train boolean")
-    df = df.withColumn("y", F.when(F.col("is_train"), F.col("y")))
-    inputs = trees.tree_ready_features(df, "k", "y", "is_train")
-    train = inputs.rows.filter("is_train")
+    return df.withColumn("y", F.when(F.col("is_train"), F.col("y"))), rows
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    df, _ = made_up(spark, 6)
+    columns = trees.TreeColumns.fit(df, "k", "y", "is_train")
+    rows = columns.prepare(df, ["is_train"])
+    train = rows.filter("is_train")
     folds = sampling.stratified_folds(train.select("k", "label"), "k", "label", 3, 42)
-    inputs.rows = inputs.rows.join(folds.select("k", "fold"), "k", "left").cache()
-    return inputs
-
-
-def test_tree_inputs_declare_categories_and_missing(planted):
-    assert planted.names == ["cat", "k", "x1", "x2", "x2_missing"] or "cat" in planted.names
-    assert planted.categories[planted.names.index("cat")] == 5
-    meta = planted.annotated(255).schema["features"].metadata["ml_attr"]
-    nominal = meta["attrs"]["nominal"]
-    assert [a["name"] for a in nominal] == ["cat"]
-    assert "nominal" not in planted.annotated(3).schema["features"].metadata["ml_attr"]["attrs"]
-    row = planted.rows.filter("is_train").first()
-    assert row.weight == (2.0 if row.label == 1.0 else 1.0)
-
-
-def test_staged_auc_matches_model_scores(spark, planted):
-    params = dict(trees.BASE_PARAMS, feature_fraction=1.0)
-    train = planted.rows.filter("is_train")
-    model = trees.fit_gbt(planted, train.filter("fold != 0"), params, 12)
-    held = train.filter("fold = 0")
-    path = trees.save_model(model, spark)
-    loaded = trees.load_trees(spark, path)
-    hist = trees.staged_histograms(held.withColumn("fold", F.col("fold").cast("long")), loaded, model.treeWeights, "fold")
-    staged = {r["round"]: r.auc for r in trees.histogram_auc(hist, ["fold", "round"]).collect()}
-    assert sorted(staged) == list(range(1, 13))
-    scored = trees.positive_probability(model, trees.annotate_like(held, planted, 255), ["k", "label"])
-    exact = metrics.roc_auc(scored, "label", "probability").first().auc
-    assert staged[12] == pytest.approx(exact, abs=2e-3)
-    chunked = trees.staged_histograms(held.withColumn("fold", F.col("fold").cast("long")), loaded, model.treeWeights,
-                                      "fold", round_chunk=5)
-    assert sorted(chunked.collect()) == sorted(hist.collect())
-
-
-def test_importance_laws(spark, planted):
-    model = trees.fit_gbt(planted, planted.rows.filter("is_train"), trees.BASE_PARAMS, 8)
-    path = trees.save_model(model, spark)
-    split = trees.split_importance(spark, path, planted.names, 30, "split").orderBy("rank").collect()
-    gain = trees.split_importance(spark, path, planted.names, 30, "gain").orderBy("rank").collect()
-    internal = sum(t.numNodes // 2 for t in model.trees)
+    return columns, rows.join(folds.select("k", "fold"), "k", "left").cache()
+
+
+def test_prepared_rows_mark_gaps(planted):
+    columns, rows = planted
+    assert columns.names == ["cat", "x1", "x2", "x2_missing"]
+    for row in rows.filter("is_train").take(50):
+        assert row.weight == (2.0 if row.label == 1.0 else 1.0)
+        assert row.numbers[2] == (row.numbers[1] == columns.fills["x2"])
+
+
+def test_text_becomes_its_label_share(spark):
+    rows = [(i, ["a" if i % 2 else "b"], float(i % 4 == 1), []) for i in range(40)]
+    df = spark.createDataFrame(rows, "k long, texts array<string>, label double, numbers array<double>")
+    shares = trees.TextShares.learn(df, "k")
+    new = spark.createDataFrame([(100, ["a"], []), (101, ["never seen"], []), (102, ["b"], [])], "k long, texts array<string>, numbers array<double>")
+    got = {r.k: r.features[0] for r in shares.apply(new).collect()}
+    assert got == pytest.approx({100: (10 + 20 * 0.25) / 40, 101: 0.25, 102: (20 * 0.25) / 40})
+    # A row that was learned from is left out, with the others of its part.
+    part = {r.k: r.part for r in df.select("k", trees._part_of("k").alias("part")).collect()}
+    for r in shares.apply(df, learned=True).collect():
+        others = [(t[0], y) for k, t, y, _ in rows if part[k] != part[r.k] and t == rows[r.k][1]]
+        assert r.features[0] == pytest.approx((sum(y for _, y in others) + 5) / (len(others) + 20))
+
+
+@pytest.mark.parametrize("values", [10, 300])
+def test_categories_work_alike_with_few_and_many_values(spark, scratch, values):
+    df, rows = made_up(spark, values)
+    columns = trees.TreeColumns.fit(df, "k", "y", "is_train")
+    prepared = columns.prepare(df, ["is_train"])
+    params = {**trees.BASE_PARAMS, "max_depth": 3, "feature_fraction": 1.0, "min_data_in_leaf": 10}
+    model = trees.TreeModel.fit(columns, prepared.filter("is_train"), params, 20, f"{scratch}/model")
+    assert "cat" in [r.feature for r in model.importance().collect()][:2]
+    truth = spark.createDataFrame([(r[0], r[4]) for r in rows], "k long, truth int")
+    scored = model.score(prepared.filter("NOT is_train")).join(truth, "k")
+    assert metrics.roc_auc(scored, "truth", "probability").first().auc > (0.9 if values == 10 else 0.7)
+
+
+def test_model_is_the_same_after_loading(spark, planted, scratch):
+    columns, rows = planted
+    model = trees.TreeModel.fit(columns, rows.filter("is_train"), trees.BASE_PARAMS, 5, f"{scratch}/model")
+    again = trees.TreeModel.load(spark, f"{scratch}/model")
+    test = rows.filter("NOT is_train")
+    assert sorted(model.score(test).collect()) == sorted(again.score(test).collect())
+    assert model.score(test).count() == test.count()
+
+
+def test_auc_of_every_round_is_exact(spark, planted):
+    fold = tuning.make_folds(planted[1].filter("is_train"), "k", 3)[0]
+    model = trees.fit_gbt(fold.fit, trees.BASE_PARAMS, 8)
+    margins = trees.margins_by_round(model, trees.save_trees(model, spark), fold.held, "k", ["k", "label"]).cache()
+    found = {r["round"]: r.auc for r in metrics.roc_auc(margins, "label", "margin", ["round"]).collect()}
+    assert sorted(found) == list(range(1, 9))
+    for rounds in (1, 3, 8):
+        shorter = trees.fit_gbt(fold.fit, trees.BASE_PARAMS, rounds)
+        scored = trees.positive_probability(shorter, fold.held, ["k", "label"])
+        assert found[rounds] == pytest.approx(metrics.roc_auc(scored, "label", "probability").first().auc, abs=1e-9)
+        both = scored.join(margins.where(F.col("round") == rounds), "k")
+        assert both.where("abs(probability - 1 / (1 + exp(-2 * margin))) > 1e-9").count() == 0
+
+
+def test_importance_laws(spark, planted, scratch):
+    columns, rows = planted
+    model = trees.TreeModel.fit(columns, rows.filter("is_train"), trees.BASE_PARAMS, 8, f"{scratch}/model")
+    split = model.importance(30, "split").orderBy("rank").collect()
+    gain = model.importance(30, "gain").orderBy("rank").collect()
+    internal = sum(t.numNodes // 2 for t in model.trees.trees)
     assert split and all(r.splits > 0 for r in split)
     assert all(a.splits >= b.splits for a, b in zip(split, split[1:]))
     assert sum(r.splits for r in split) <= internal
@@ -71,14 +102,30 @@ def test_importance_laws(spark, planted):
     assert [r["rank"] for r in split] == list(range(1, len(split) + 1))
 
 
-def test_cross_validate_curve_laws(spark, planted):
-    train = planted.rows.filter("is_train")
-    res = tuning.cross_validate(spark, planted, train, trees.BASE_PARAMS, k=3, max_rounds=30, patience=5,
-                                first_budget=12)
-    rounds = [r for r, _ in res.curve]
-    assert rounds == list(range(1, len(rounds) + 1))
-    assert rounds[-1] == min(res.best_round + 5, 30)
-    assert res.best_auc == max(a for _, a in res.curve) and res.best_auc > 0.7
+def test_candidates_do_not_depend_on_each_other(planted):
+    folds = tuning.make_folds(planted[1].filter("is_train"), "k", 3)
+    candidates = {"deep": {**trees.BASE_PARAMS, "feature_fraction": 1.0}, "flat": {**trees.BASE_PARAMS, "max_depth": 1}}
+    limits = {"max_rounds": 24, "patience": 4, "first_budget": 6}
+    found = tuning.cross_validate_all(folds, "k", candidates, **limits)
+    for name, result in found.items():
+        rounds = [r for r, _ in result.curve]
+        assert rounds == list(range(1, len(rounds) + 1)) and rounds[-1] == min(result.best_round + 4, 24)
+        assert result.best_auc == max(a for _, a in result.curve) > 0.7
+        alone = tuning.cross_validate(folds, "k", candidates[name], **limits)
+        assert (alone.best_round, alone.best_auc) == (result.best_round, pytest.approx(result.best_auc, abs=1e-9))
+    assert found[tuning.choose(found)].best_auc == max(r.best_auc for r in found.values())
+
+
+def test_rates_follow_the_labels(spark):
+    random.seed(3)
+    known = [(round(random.random(), 2), 0.0) for _ in range(500)]
+    known = [(p, float(random.random() < p / 3)) for p, _ in known]
+    df = spark.createDataFrame(known, "p double, label double")
+    got = calibration.add_rates(df, df, "label", "p", "rate").orderBy("p").collect()
+    assert all(a.rate <= b.rate and (a.p < b.p or a.rate == b.rate) for a, b in zip(got, got[1:]))
+    assert sum(r.rate for r in got) == pytest.approx(sum(y for _, y in known), abs=0.01)
+    negative = df.where("label = 0")
+    assert calibration.add_rates(df, negative, "label", "p", "rate").where("rate != 0").count() == 0
 
 
 def test_mllib_mapping_and_skips():
@@ -97,18 +144,17 @@ def test_curve_stops_at_its_first_stall():
     assert tuning.best_before_stall(rising, 50) == (60, 0.06, None)
 
 
-def test_search_runs_every_candidate_and_resumes(spark, planted, scratch, monkeypatch):
-    monkeypatch.setattr(tuning, "STAGES", [[("max_depth", [3, 4]), ("max_bin", [1, 32])], [("lambda_l1", [0.0, 0.1])]])
+def test_search_runs_every_candidate_and_resumes(planted, scratch, monkeypatch):
+    monkeypatch.setattr(tuning, "STAGES", [[("max_depth", [1, 2]), ("max_bin", [1, 32])], [("lambda_l1", [0.0, 0.1])]])
+    folds = tuning.make_folds(planted[1].filter("is_train"), "k", 2)
     calls = []
-
-    def fake_cv(spark_, inputs, rows, params, k, max_rounds, patience, first_budget=None):
-        calls.append(params)
-        return tuning.CurveResult([(1, 0.6)], 1, 0.6 + 0.001 * params["max_depth"])
-
-    monkeypatch.setattr(tuning, "cross_validate", fake_cv)
-    train = planted.rows.filter("is_train")
+    real = tuning.cross_validate_all
+    monkeypatch.setattr(tuning, "cross_validate_all", lambda *a, **k: calls.append(a) or real(*a, **k))
+    best = set()
     for _ in range(2):
-        found = tuning.staged_grid_search(spark, planted, train, trees.BASE_PARAMS, folder=scratch)
-        status = [r["status"] for r in found.trials.orderBy("stage", "position").collect()]
-        assert status == ["skipped", "done", "skipped", "done", "done", "skipped"]
-        assert found.params["max_depth"] == 4 and len(calls) == 2
+        found = tuning.staged_grid_search(folds[0].fit.sparkSession, folds, "k", trees.BASE_PARAMS, scratch, max_rounds=3, patience=2)
+        trials = found.trials.orderBy("stage", "position").collect()
+        assert [r["status"] for r in trials] == ["skipped", "done", "skipped", "done", "done", "skipped"]
+        assert found.best_auc == max(r["best_auc"] or 0 for r in trials) and len(calls) == 2
+        best.add((found.best_round, found.params["max_depth"]))
+    assert len(best) == 1
