@@ -25,10 +25,9 @@ UNDETERMINED = "und"
 DICTIONARY_DOCS, DICTIONARY_CHARS = 256, 512
 #: Bytes compressed at a time, and the compression level.
 PIECE_BYTES, LEVEL = 2048, 3
-#: Texts are rejected when the runner-up needs less than this share more bytes.
+#: Texts are rejected when the runner-up needs less than this share more bytes.  Sizes are whole bytes, so the true
+#: margin may be up to a byte wider than the one seen; a text goes only if even that is too narrow.
 MIN_MARGIN = 0.002
-#: Texts with fewer bytes say too little to be rejected by their margin.
-MIN_BYTES = 200
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -100,7 +99,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
             sizes = sizes_of(text)
             best = int(sizes.argmin())
             more = np.delete(sizes, best) - sizes[best]
-            narrow = len(more) > 0 and more.min() < MIN_MARGIN * sizes[best] and len(text) >= MIN_BYTES
+            narrow = len(more) > 0 and more.min() + 1 <= MIN_MARGIN * sizes[best]
             score = 1 / (1 + sum(math.exp(-min(x, 99) / 2) for x in more.tolist()))
             return {"lang": langs[best], "score": score, "rejected": bool(narrow)}
 

@@ -6,7 +6,9 @@ put no spaces between words.  The nearest examples by exact cosine are found in
 inverted index: examples lie in blocks, and a block is opened only if the
 largest weights of its terms allow a better score than those already found.
 Their labels vote, nearer ones with more weight, and a calibration table turns
-the vote into the share of such texts that are toxic.
+the vote into the share of such texts that are toxic.  Examples with equal
+vectors are one entry of the index, and all examples that are as near as the
+last one needed vote too, so no order among equals matters.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from riskroll.llm.text_bytes import LOWER, SpanHasher, find_words, group_starts, text_slices
 from riskroll.sources.checkpoint import cut_lineage
 
-#: Labelled texts that are learned from at most, those with the smallest hashes.
+#: Labelled texts that are learned from at most, those whose texts have the smallest hashes.
 MAX_EXAMPLES = 20_000
 #: Terms at most, and the least evidence (log-likelihood ratio) that one marks toxic texts.
 MAX_TERMS, MIN_EVIDENCE = 1024, 12.0
@@ -39,9 +41,9 @@ BREAK, LETTER, UNSPACED = 0, 1, 2
 UNSPACED_RANGES = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007),
                    (0x3040, 0x30FF), (0x3100, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF),
                    (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x323AF))
-#: Nearest examples that vote, and examples in a block of the index.
+#: Nearest examples that vote at least, and entries in a block of the index.
 NEIGHBOURS, BLOCK = 15, 64
-#: Blocks opened one by one before all examples are compared at once.
+#: Blocks opened one by one before all entries are compared at once, with the same result.
 SINGLE_BLOCKS = 4
 #: Weight of the overall toxic share beside the votes, and steps of the calibration table.
 PRIOR_WEIGHT, STEPS = 0.5, 10
@@ -169,12 +171,14 @@ def term_vectors(docs: DataFrame, terms: list[int]) -> DataFrame:
 
 @dataclass
 class Votes:
-    """Examples in a block-max inverted index, and what is needed to turn their votes into scores."""
+    """Distinct vectors of examples in a block-max inverted index, and what is needed to turn their votes into scores."""
 
     idf: np.ndarray
+    #: For each vector, one of its examples, how many there are and how many of them are toxic.
     ids: np.ndarray
-    labels: np.ndarray
-    #: Postings of each term: example and weight, ordered by example; ``edges[term, block]`` bounds those of a block.
+    examples: np.ndarray
+    toxic: np.ndarray
+    #: Postings of each term: vector and weight, ordered by vector; ``edges[term, block]`` bounds those of a block.
     postings: list[tuple[np.ndarray, np.ndarray]]
     edges: np.ndarray
     #: Largest weight of each term in each block.
@@ -188,39 +192,39 @@ class Votes:
         weights = (1 + np.log(counts)) * self.idf[terms]
         return weights / np.sqrt((weights**2).sum())
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples (but for number ``without``) and their cosines, best first.
+    def _best(self, found: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest vectors that hold ``NEIGHBOURS`` examples, and all that are as near as the last of them."""
+        order = np.lexsort((found, -scores))
+        found, scores = found[order], scores[order]
+        enough = int(np.searchsorted(np.cumsum(self.examples[found]), NEIGHBOURS))
+        keep = len(found) if enough >= len(found) else int(np.searchsorted(-scores, -scores[enough], "right"))
+        return found[:keep], scores[:keep]
 
-        Blocks that could at most equal the examples found are not opened, so many equal examples cost little.
-        """
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest vectors with examples and their cosines, best first.  Blocks whose vectors must be farther off stay closed."""
         bounds = weights @ self.largest[terms]
         found, scores = np.zeros(0, np.int64), np.zeros(0)
         for opened, block in enumerate(np.argsort(-bounds, kind="stable")):
-            if bounds[block] <= 0 or (len(found) == NEIGHBOURS and bounds[block] <= scores[-1] + 1e-9):
+            if bounds[block] <= 0 or (self.examples[found].sum() >= NEIGHBOURS and bounds[block] < scores[-1] - 1e-8):
                 break
-            if opened == SINGLE_BLOCKS:
-                every = np.zeros(len(self.ids))
-                for term, weight in zip(terms, weights, strict=True):
-                    example, value = self.postings[term]
-                    every[example] += weight * value
-                found = np.flatnonzero(every)
-                found = found[found != without]
-                best = np.lexsort((found, -every[found].round(9)))[:NEIGHBOURS]
-                return found[best], every[found[best]]
-            here = np.zeros(BLOCK)
+            every = opened == SINGLE_BLOCKS
+            first = 0 if every else block * BLOCK
+            here = np.zeros(len(self.ids) if every else BLOCK)
             for term, weight in zip(terms, weights, strict=True):
-                example, value = self.postings[term]
-                part = slice(self.edges[term, block], self.edges[term, block + 1])
-                here[example[part] - block * BLOCK] += weight * value[part]
+                vector, value = self.postings[term]
+                part = slice(None) if every else slice(self.edges[term, block], self.edges[term, block + 1])
+                here[vector[part] - first] += weight * value[part]
             hit = np.flatnonzero(here)
-            hit = hit[hit + block * BLOCK != without]
-            found, scores = np.append(found, hit + block * BLOCK), np.append(scores, here[hit])
-            best = np.lexsort((found, -scores.round(9)))[:NEIGHBOURS]
-            found, scores = found[best], scores[best]
+            hit = hit[self.examples[hit + first] > 0]
+            new, near = hit + first, here[hit].round(9)
+            if every:
+                return self._best(new, near)
+            found, scores = self._best(np.append(found, new), np.append(scores, near))
         return found, scores
 
     def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
-        return float(((scores**2 * self.labels[found]).sum() + PRIOR_WEIGHT * self.share) / ((scores**2).sum() + PRIOR_WEIGHT))
+        near = scores**2
+        return float(((near * self.toxic[found]).sum() + PRIOR_WEIGHT * self.share) / ((near * self.examples[found]).sum() + PRIOR_WEIGHT))
 
     def score(self, found: np.ndarray, scores: np.ndarray) -> float:
         """Calibrated score, linear between the steps of the table."""
@@ -233,33 +237,49 @@ def build_index(examples: list, idf: np.ndarray) -> Votes:
     share = float(labels.mean()) if len(labels) else 0.0
     empty = np.array([not row["terms"] for row in examples], bool)
     without = (labels[empty].sum() + share) / (empty.sum() + 1) if len(labels) else 0.0
-    # Examples with the same leading term share blocks, which keeps the blocks' bounds tight.
-    rows = sorted((row for row in examples if row["terms"]), key=lambda row: (row["terms"], row["doc_id"] or 0))
-    blocks = -(-len(rows) // BLOCK)
-    votes = Votes(idf, np.array([-1 if row["doc_id"] is None else row["doc_id"] for row in rows], np.int64),
-                  np.array([row["toxic"] for row in rows], float), [], np.zeros((len(idf), blocks + 1), np.int64),
-                  np.zeros((len(idf), blocks)), share, float(without), np.linspace(0, 1, STEPS + 1))
-    vectors = [(np.array(row["terms"]), votes.weigh(np.array(row["terms"]), np.array(row["counts"]))) for row in rows]
+    groups: dict[tuple, list] = {}
+    for row in examples:
+        if row["terms"]:
+            groups.setdefault((tuple(row["terms"]), tuple(row["counts"])), []).append(row)
+    # Vectors with the same leading term share blocks, which keeps the blocks' bounds tight.
+    keys = sorted(groups)
+    blocks = -(-len(keys) // BLOCK)
+    votes = Votes(idf, np.array([min(-1 if row["doc_id"] is None else row["doc_id"] for row in groups[k]) for k in keys], np.int64),
+                  np.array([len(groups[k]) for k in keys], float), np.array([sum(row["toxic"] for row in groups[k]) for k in keys], float),
+                  [], np.zeros((len(idf), blocks + 1), np.int64), np.zeros((len(idf), blocks)), share, float(without),
+                  np.linspace(0, 1, STEPS + 1))
+    vectors = [(np.array(terms), votes.weigh(np.array(terms), np.array(counts))) for terms, counts in keys]
     lists: list[tuple[list, list]] = [([], []) for _ in idf]
     for number, (terms, weights) in enumerate(vectors):
         for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
             lists[term][0].append(number)
             lists[term][1].append(weight)
     votes.postings = [(np.array(a, np.int64), np.array(b)) for a, b in lists]
-    for term, (example, value) in enumerate(votes.postings):
-        votes.edges[term] = np.searchsorted(example, np.arange(blocks + 1) * BLOCK)
-        np.maximum.at(votes.largest[term], example // BLOCK, value)
-    if len(rows):
-        raw = np.array([votes.vote(*votes.nearest(*vector, without=i)) for i, vector in enumerate(vectors)])
-        votes.table = _calibrate(raw, votes.labels)
+    for term, (vector, value) in enumerate(votes.postings):
+        votes.edges[term] = np.searchsorted(vector, np.arange(blocks + 1) * BLOCK)
+        np.maximum.at(votes.largest[term], vector // BLOCK, value)
+    raw, label, weight = [], [], []
+    for number, vector in enumerate(vectors):
+        toxic = votes.toxic[number]
+        for y, n in ((1, toxic), (0, votes.examples[number] - toxic)):
+            if n:
+                votes.examples[number] -= 1
+                votes.toxic[number] -= y
+                raw.append(votes.vote(*votes.nearest(*vector)))
+                votes.examples[number] += 1
+                votes.toxic[number] += y
+                label.append(y)
+                weight.append(n)
+    if raw:
+        votes.table = _calibrate(np.array(raw), np.array(label, float), np.array(weight))
     return votes
 
 
-def _calibrate(raw: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _calibrate(raw: np.ndarray, labels: np.ndarray, examples: np.ndarray) -> np.ndarray:
     """Toxic share around each step of the vote, never falling; the step itself counts as one example."""
     steps = np.linspace(0, 1, STEPS + 1)
     near = np.rint(raw * STEPS).astype(int)
-    n, toxic = np.bincount(near, minlength=STEPS + 1), np.bincount(near, labels, STEPS + 1)
+    n, toxic = np.bincount(near, examples, STEPS + 1), np.bincount(near, labels * examples, STEPS + 1)
     return np.maximum.accumulate((toxic + steps) / (n + 1))
 
 
@@ -269,15 +289,18 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     Examples are found in ``docs`` by doc_id; rows of ``labelled`` with nulls
     are passed over, and of several labels for one id the highest counts.
     Returns ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and
-    ``evidence``: the voting examples with similarity and label.  Null, empty
+    ``evidence``: for each voting vector an example's doc_id, the similarity, and
+    how many examples it stands for and how many toxic ones.  The score depends
+    on texts and labels alone, not on ids or the order of rows.  Null, empty
     and other texts without any marking term get the toxic share of such
     examples; without examples every score is 0.
     """
-    sample = cut_lineage(
-        labelled.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .groupBy(F.col("doc_id").cast("long").alias("example")).agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("example"), "example").limit(MAX_EXAMPLES))
     docs = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
+    labels = labelled.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("example")).agg(
+        F.max("toxic").cast("int").alias("toxic"))
+    hashes = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    sample = cut_lineage(labels.join(hashes, F.col("doc_id") == F.col("example")).groupBy("example", "toxic").agg(F.min("hash").alias("hash"))
+                         .orderBy("hash", "toxic", "example").limit(MAX_EXAMPLES).select("example", "toxic"))
     # The sample's size is bounded by MAX_EXAMPLES.
     terms = choose_terms(docs.join(F.broadcast(sample), F.col("doc_id") == F.col("example")).select("text", "toxic"))
     vectors = cut_lineage(term_vectors(docs, terms))
@@ -298,13 +321,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             terms = np.array(terms)
             found, near = votes.nearest(terms, votes.weigh(terms, np.array(counts)))
             return votes.score(found, near), [
-                {"doc_id": i, "similarity": s, "toxic": int(y)} for i, s, y in
-                zip(votes.ids[found].tolist(), near.tolist(), votes.labels[found].tolist(), strict=True)]
+                {"doc_id": i, "similarity": s, "examples": int(n), "toxic": int(y)} for i, s, n, y in
+                zip(*(x.tolist() for x in (votes.ids[found], near, votes.examples[found], votes.toxic[found])), strict=True)]
 
         for batch in batches:
             rows = zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist(), strict=True)
             scores, evidence = zip(*(one(*map(tuple, row)) for row in rows), strict=True) if batch.num_rows else ((), ())
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
+            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("examples", pa.int32()), ("toxic", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()),
                  pa.array([int(x >= 0.5) for x in scores], pa.int32()), pa.array(evidence, kind)],
@@ -312,4 +335,4 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     return vectors.mapInArrow(
         decide, "doc_id long, score double, predicted int, "
-                "evidence array<struct<doc_id: bigint, similarity: double, toxic: int>>")
+                "evidence array<struct<doc_id: bigint, similarity: double, examples: int, toxic: int>>")

@@ -164,13 +164,42 @@ def test_nearest_examples_equal_a_full_comparison():
     dense = np.zeros((len(votes.ids), 40))
     for term, (example, value) in enumerate(votes.postings):
         dense[example, term] = value
+    assert votes.examples.sum() == 400 and votes.toxic.sum() == sum(row["toxic"] for row in rows)
     for row in rows[:50]:
         terms = np.array(row["terms"])
         weights = votes.weigh(terms, np.array(row["counts"]))
-        cosines = dense[:, terms] @ weights
-        _, near = votes.nearest(terms, weights)
-        expected = np.sort(cosines[cosines > 0])[::-1][: toxicity.NEIGHBOURS]
-        assert near == pytest.approx(expected)
+        cosines = (dense[:, terms] @ weights).round(9)
+        found, near = votes.nearest(terms, weights)
+        ordered = np.sort(np.repeat(cosines, votes.examples.astype(int)))[::-1]
+        least = max(ordered[toxicity.NEIGHBOURS - 1], 1e-9)
+        assert sorted(found) == np.flatnonzero(cosines >= least).tolist()
+        assert near == pytest.approx(np.sort(cosines[cosines >= least])[::-1])
+
+
+def test_toxicity_does_not_depend_on_ids(spark):
+    """Other ids and another order of equal examples, of which some are toxic, change no score."""
+    choose = random.Random(4)
+    texts = [f"plain words here {'badword' if i % 3 == 0 else 'calm'} {'worseword' if i % 15 == 0 else ''}" for i in range(300)]
+    labels = [int(i % 3 == 0 and choose.random() < 0.6) for i in range(300)]
+    scores = []
+    for seed in (1, 2):
+        ids = random.Random(seed).sample(range(10**6), 300)
+        docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string").repartition(3)
+        labelled = spark.createDataFrame([(ids[i], labels[i]) for i in range(200)], "doc_id long, toxic int")
+        found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labelled).collect()}
+        scores.append([found[i] for i in ids])
+    assert scores[0] == scores[1] and len(set(scores[0])) > 1
+
+
+def test_language_margin_is_one_rule_for_all_lengths(spark):
+    """A tie rejects a text only where a byte more or less would not matter."""
+    same = {"aa": b"some words in a language", "bb": b"some words in a language"}
+    rng = random.Random(1)
+    long = " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(600))
+    docs = spark.createDataFrame([(1, "Some words."), (2, long), (3, None)], "doc_id long, text string")
+    found = {r.doc_id: r.language for r in language_id.identify(docs, same).collect()}
+    assert not found[1].rejected and found[2].rejected and found[3].rejected and found[1].lang == "aa"
+    assert language_id.identify(docs.limit(0), same).count() == 0
 
 
 #: A page with every kind of boilerplate, made up for the test.
