@@ -5,7 +5,11 @@ stays, rare sources are read up to twice, and the result is encoded.  Each
 stage takes ``(spark, docs, data_dir)`` and works on all documents that the one
 before kept; ``run`` writes every stage's result as Parquet and reads it again,
 so a lost executor never repeats more than one stage.  Stages keep the columns
-of their input; the last one adds token ids.
+of their input, whatever they are; the last one adds token ids.
+
+Rows with a null text or no letter in it go with the first stage.  Rows that share
+a doc_id are told apart by their texts; of rows that repeat both, one stays.  An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,15 +37,17 @@ def keep_distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__other")).distinct()
-    return docs.join(others, docs["doc_id"] == others["__other"], "left_anti")
+    """Keep one document of each group of near duplicates, chosen by a hash of its id and text."""
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("key"))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(others, "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of rare sources; no document is lost."""
-    return source_mixing.mix(docs, source_mixing.plan_mix(docs, max_repeats=MAX_REPEATS)).select("row.*")
+    """Repeat documents of rare sources and put all in the order of the mix, from the first file to the last; none is lost."""
+    mixed = source_mixing.mix(docs, source_mixing.plan_mix(docs, max_repeats=MAX_REPEATS))
+    return mixed.orderBy("position").select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
