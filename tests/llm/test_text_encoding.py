@@ -18,7 +18,7 @@ LETTERS = [*"abc eé ö\xa0　 \x85\x1c \n\n\t  .,'s12日本😀<|▁", "<|end
 @pytest.fixture(scope="module")
 def texts():
     choose = random.Random(4)
-    return [None, "", " ", "a" * 90, *["".join(choose.choices(LETTERS, k=choose.randint(1, 60))) for _ in range(3000)]]
+    return [None, "", " ", "a" * 90, "one  <|endoftext|>  two<|endoftext|> ", *["".join(choose.choices(LETTERS, k=choose.randint(1, 60))) for _ in range(3000)]]
 
 
 def tokenizer_file(name):
@@ -30,7 +30,6 @@ def test_units_give_the_ids_of_the_whole_text(texts):
 
     path = tokenizer_file("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     for first, last, data, offsets in text_slices(pa.array(texts), limit=10_000):
         found = encoder(path).encode(data, offsets)
         for ids, text in zip(np.split(found.ids, np.cumsum(found.counts)[:-1]), texts[first:last], strict=True):
