@@ -1,8 +1,8 @@
 """Main text of web pages by minimum-cut labelling of their text blocks.
 
 A page becomes a row of text blocks.  A linear classifier over each block's
-tags, class names, links and length gives the cost of calling it content and
-of calling it boilerplate.  Blocks that stand next to each other, and the more
+tags, class names, links, length and place on the page gives the cost of
+calling it content and of calling it boilerplate.  Blocks that stand next to each other, and the more
 so those that are close in the document tree, should get the same label.  The
 labelling with the least total cost is a minimum cut between "content" and
 "boilerplate", found by maximum flow.
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,10 +32,14 @@ SILENT_TAGS = frozenset(
 TAG_WEIGHTS = {"article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0,
                "header": -6.0}
 GOOD_NAMES = re.compile(r"\b(article|content|entry|main|post|story|text)s?\b")
+#: Names for boilerplate, in English, French, German and Spanish.
 BAD_NAMES = re.compile(
     r"\b(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|disqus|footer|header|login|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pager|pagination|popup|promo|promotion|recommended|"
-    r"related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)\b")
+    r"related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget|"
+    r"publicit[eé]s?|commentaires?|partage|pied de page|"
+    r"werbung|anzeigen?|kommentare?|fu(?:ss|ß)zeile|seitenleiste|"
+    r"publicidad|anuncios?|comentarios?|compartir|pie de p[aá]gina)\b")
 #: Names that tell what an element has around or inside it, not what it is: "has-sidebar", "comments-open".
 OTHERS_NAMES = re.compile(r"(?m)\b(?:has|have|with|without|no|show|hide) .*$|^.* (?:open|closed|enabled|disabled|layout)$")
 #: What an article is about: "category-social", "tag-search".
@@ -48,18 +51,29 @@ GOOD_NAME_WEIGHT, BAD_NAME_WEIGHT = 2.0, -9.0
 BIAS, PROSE_WEIGHT, LENGTH_WEIGHT, LINK_WEIGHT = -1.0, 1.0, 0.6, -3.5
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+#: Weights of a block's place: outside the page's region, in an article within the article.
+OUTSIDE_WEIGHT, NESTED_WEIGHT = -2.5, -9.0
 #: Cost of different labels for neighbours, shared out by their closeness in the tree.
 ADJACENT_COST, SIBLING_COST = 0.4, 0.8
+#: Less room than this counts as none.
+OPEN = 1e-12
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "evidence", "silent", "in_article")
+    """An element with the innermost ``article`` around it and the ``words`` of running text in it.
+
+    ``is_marked``: it is, or stands in, an article or main element.
+    """
+
+    __slots__ = ("tag", "parent", "article", "is_marked", "words", "evidence", "silent")
 
     def __init__(self, tag: str, names: str, parent: _Element | None):
         self.tag, self.parent = tag, parent
         self.silent = tag in SILENT_TAGS or (parent is not None and parent.silent)
         above = parent.evidence if parent else 0.0
-        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        self.article: _Element | None = self if tag == "article" else parent.article if parent is not None else None
+        self.is_marked = tag in ("article", "main") or (parent is not None and parent.is_marked)
+        self.words = 0
         if tag == "main":
             # It holds the page's own text, whatever stands around it.
             above = 0.0
@@ -67,7 +81,7 @@ class _Element:
         names = OTHERS_NAMES.sub("", names)
         if tag == "article":
             names = TOPIC_NAMES.sub("", names)
-        if self.in_article or ARTICLE_HEADER.search(names):
+        if self.is_marked or ARTICLE_HEADER.search(names):
             names = re.sub(r"\bheader\b", "", names)
             if tag == "header":
                 own = 0.0
@@ -81,12 +95,13 @@ class _Element:
 
 
 class PageBlocks(HTMLParser):
-    """Collects ``blocks``: text, evidence for content, and the element that holds it."""
+    """Collects ``elements`` and ``blocks``: text, evidence for content, and the element that holds it."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, float, _Element]] = []
         self.at = _Element("", "", None)
+        self.elements = [self.at]
         self.links, self.parts, self.linked = 0, [], 0
         self.feed(html)
         self.close()
@@ -120,6 +135,7 @@ class PageBlocks(HTMLParser):
             if v and (k in ("class", "role") or (k == "id" and tag not in HEADINGS) or (k == "aria-label" and tag != "article")))
         names = re.sub(r"(?<=[a-z])(?=[A-Z])|[_-]+", " ", names).lower()
         self.at = _Element(tag, names, self.at)
+        self.elements.append(self.at)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -147,42 +163,107 @@ def label_by_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> li
 
     A block that goes against its score's sign costs the score's size; an edge
     costs its weight if its ends differ.  Blocks with positive scores hang on
-    the source, the others on the sink; flow is pushed along shortest open paths.
+    the source, the others on the sink.  Each round finds how far every block
+    is from the source and fills all shortest open paths, so that long pages
+    need few rounds.
     """
-    room = [max(s, 0.0) for s in scores]
-    need = [max(-s, 0.0) for s in scores]
-    open_: list[dict[int, float]] = [{} for _ in scores]
+    source, sink = len(scores), len(scores) + 1
+    arcs: list[list[int]] = [[] for _ in range(sink + 1)]
+    ends: list[int] = []
+    room: list[float] = []
+
+    def connect(a: int, b: int, there: float, back: float) -> None:
+        # The arcs of a pair differ in their last bit.
+        for here, end, free in ((a, b, there), (b, a, back)):
+            arcs[here].append(len(ends))
+            ends.append(end)
+            room.append(free)
+
+    for i, score in enumerate(scores):
+        if score > 0:
+            connect(source, i, score, 0.0)
+        else:
+            connect(i, sink, -score, 0.0)
     for a, b, weight in edges:
-        open_[a][b] = open_[a].get(b, 0.0) + weight
-        open_[b][a] = open_[b].get(a, 0.0) + weight
+        connect(a, b, weight, weight)
+    while True:
+        distance = [-1] * len(arcs)
+        distance[source] = 0
+        reached = [source]
+        for here in reached:
+            for arc in arcs[here]:
+                if room[arc] > OPEN and distance[ends[arc]] < 0:
+                    distance[ends[arc]] = distance[here] + 1
+                    reached.append(ends[arc])
+        if distance[sink] < 0:
+            return [d >= 0 for d in distance[:source]]
+        _fill_shortest_paths(arcs, ends, room, distance, source, sink)
+
+
+def _fill_shortest_paths(arcs: list[list[int]], ends: list[int], room: list[float], distance: list[int], source: int,
+                         sink: int) -> None:
+    tried = [0] * len(arcs)
+    path: list[int] = []
+    here = source
     while True:
-        came = {i: -1 for i, r in enumerate(room) if r > 1e-12}
-        queue, end = deque(came), -1
-        while queue:
-            here = queue.popleft()
-            if need[here] > 1e-12:
-                end = here
+        if here == sink:
+            pushed = min(room[arc] for arc in path)
+            for arc in path:
+                room[arc] -= pushed
+                room[arc ^ 1] += pushed
+            full = next(i for i, arc in enumerate(path) if room[arc] <= OPEN)
+            here = ends[path[full] ^ 1]
+            del path[full:]
+        for arc in arcs[here][tried[here]:]:
+            if room[arc] > OPEN and distance[ends[arc]] == distance[here] + 1:
+                path.append(arc)
+                here = ends[arc]
                 break
-            for there, free in open_[here].items():
-                if free > 1e-12 and there not in came:
-                    came[there] = here
-                    queue.append(there)
-        if end < 0:
-            return [i in came for i in range(len(scores))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        pushed = min(room[path[-1]], need[end], *(open_[a][b] for b, a in zip(path, path[1:], strict=False)))
-        room[path[-1]] -= pushed
-        need[end] -= pushed
-        for b, a in zip(path, path[1:], strict=False):
-            open_[a][b] -= pushed
-            open_[b][a] += pushed
+            tried[here] += 1
+        else:
+            if here == source:
+                return
+            here = ends[path.pop() ^ 1]
+            tried[here] += 1
+
+
+def place_evidence(page: PageBlocks) -> list[float]:
+    """What each block's place on the page tells, whatever the language of its names.
+
+    Text outside the page's own region is less likely content.  The region is
+    made up of the article and main elements if they hold at least half of the
+    running text; otherwise it is the innermost element with nine tenths of it.
+    An article inside another is a reader's comment on it, unless it holds most
+    of the text itself.
+    """
+    total = marked = 0
+    for text, score, element in page.blocks:
+        if score > 0:
+            n = text.count(" ") + 1
+            element.words += n
+            total += n
+            marked += n * element.is_marked
+    # Elements are in the order of their start tags: parents come first.
+    for element in reversed(page.elements):
+        if element.parent is not None:
+            element.parent.words += element.words
+    region = None
+    if total and 2 * marked < total:
+        region = [element for element in page.elements if 10 * element.words >= 9 * total][-1]
+    places: dict[_Element, tuple[bool, bool]] = {}
+    for element in page.elements:
+        inside, nested = places.get(element.parent, (False, False))
+        outer = element.parent.article if element.parent is not None else None
+        inside = inside or (element is region if region is not None else element.is_marked or not total)
+        nested = nested or (element.article is element and outer is not None and 2 * element.words < outer.words)
+        places[element] = inside, nested
+    return [OUTSIDE_WEIGHT * (not places[element][0]) + NESTED_WEIGHT * places[element][1] for _, _, element in page.blocks]
 
 
 def main_text(html: str | None) -> str:
     """The blocks of ``html`` that are content, one per line."""
-    blocks = PageBlocks(html or "").blocks
+    page = PageBlocks(html or "")
+    blocks = page.blocks
     edges = []
     last_child: dict[int, int] = {}
     for i, (_, _, element) in enumerate(blocks):
@@ -192,7 +273,8 @@ def main_text(html: str | None) -> str:
         if parent in last_child:
             edges.append((last_child[parent], i, SIBLING_COST))
         last_child[parent] = i
-    content = label_by_cut([score for _, score, _ in blocks], edges)
+    places = place_evidence(page)
+    content = label_by_cut([score + place for (_, score, _), place in zip(blocks, places, strict=True)], edges)
     return "\n".join(text for (text, _, _), good in zip(blocks, content, strict=True) if good)
 
 

@@ -235,6 +235,41 @@ def test_names_of_other_parts_do_not_hide_an_article(wrapped):
     assert main_text.main_text(page) == f"Search goes on\n{prose.strip()}"
 
 
+@pytest.mark.parametrize("around", [
+    '<section class="commentaires"><p>Quel bel article, merci beaucoup !</p></section><article>{}</article>',
+    '<article>{}<div class="publicite">Achetez maintenant nos belles chaussures pas cher du tout.</div></article>',
+    '<div class="x7"><p>Come to our shop, which is open every day.</p></div><main>{}</main>',
+    '<article>{}<article class="x8"><p>What a great story, thank you for writing it!</p></article></article>',
+    '<div class="x9"><div>{}</div></div><div class="x7">Come to our shop, which is open every day.</div>',
+])
+def test_place_on_the_page_tells_articles_from_the_rest(around):
+    # Pages made up for the test; most names say nothing.
+    prose = "The storm reached the coast on Monday and went on to the hills. " * 12
+    assert main_text.main_text(f"<body>{around.format(f'<p>{prose}</p><p>{prose}</p>')}</body>") == f"{prose.strip()}\n{prose.strip()}"
+
+
+def test_text_in_several_parts_stays_whole():
+    # Made up for the test: sections of one story, short and long, without any telling tag.
+    parts = ["The storm reached the coast on Monday and went on to the hills. " * n for n in (9, 1, 5, 2)]
+    page = "<body>" + "".join(f"<div><p>{part}</p></div>" for part in parts) + "</body>"
+    assert main_text.main_text(page) == "\n".join(part.strip() for part in parts)
+
+
+def test_neighbours_correct_a_doubtful_block():
+    # Made up for the test: two words alone look like a menu entry, between paragraphs they belong to the text.
+    prose = "The storm reached the coast on Monday and went on to the hills."
+    assert main_text.main_text("<div><div>All gone.</div></div>") == ""
+    assert main_text.main_text(f"<div><p>{prose}</p><div>All gone.</div><p>{prose}</p></div>") == f"{prose}\nAll gone.\n{prose}"
+
+
+def test_very_long_and_deep_pages():
+    # Made up for the test: 20,000 blocks, and 20,000 elements that are never closed.
+    line = "<{0}>The storm reached the coast on day {1}.</{0}>"
+    flat = main_text.main_text("".join(line.format("p", i) for i in range(20_000)))
+    assert flat.count("\n") == 19_999
+    assert main_text.main_text("".join(f"<article><p>The storm reached the coast on day {i}." for i in range(20_000))) != ""
+
+
 def test_cut_is_the_cheapest_labelling():
     draw = random.Random(8)
     for _ in range(60):
