@@ -226,15 +226,22 @@ def dense_inputs(spark: SparkSession, data_dir: str):
     return st["dense"]
 
 
+def train_mlp_model(spark: SparkSession, data_dir: str):
+    """The model of :func:`train_mlp`, written to the run's output folder."""
+    st = _state(spark, data_dir)
+    if "mlp" not in st:
+        vec, d = dense_inputs(spark, data_dir)
+        fit = vec.filter(F.col(FLAG) & ~F.col("is_valid"))
+        st["mlp"] = network.fit_mlp_early(fit.select(ENTITY_KEY, "features", "label"), d, ENTITY_KEY)
+        st["mlp"].save(run_folder(spark, "train_mlp"))
+    return st["mlp"]
+
+
 def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 20-20-10-10 network fitted on the whole fit part of the prepared matrix; class-1 probability
     of each validation applicant.  The model is written to the run's output folder."""
-    vec, d = dense_inputs(spark, data_dir)
-    train = vec.filter(F.col(FLAG))
-    model = network.fit_mlp_early(train.filter(~F.col("is_valid")).select(ENTITY_KEY, "features", "label"),
-                                  d, ENTITY_KEY)
-    model.save(run_folder(spark, "train_mlp"))
-    return trees.positive_probability(model, train.filter(F.col("is_valid")), [ENTITY_KEY])
+    vec, _d = dense_inputs(spark, data_dir)
+    return trees.positive_probability(train_mlp_model(spark, data_dir), vec.filter(F.col(FLAG) & F.col("is_valid")), [ENTITY_KEY])
 
 
 def mlp_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> network.EpochRun:
