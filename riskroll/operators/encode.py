@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskroll.functions.columns import col, q
+from riskroll.functions.columns import col
 from riskroll.operators.ordering import running_totals, utf8_prefix_proxy
 from riskroll.operators.rollups import MISSING_CATEGORY
 
@@ -109,14 +109,18 @@ class Vocabulary:
                 exprs[c] = code.cast("string") if as_string else code.cast("int")
         if exprs:
             out = out.withColumns(exprs)
-        for c in columns:
-            if c in maps:
-                continue
+        wide = [c for c in columns if c not in maps]
+        # A column may be mostly missing: its code is looked up once, and those rows get join keys of their own.
+        absent = {r["column_name"]: r["code"] for r in self.table.filter(
+            F.col("column_name").isin(wide) & (F.col("value") == missing)).collect()} if wide else {}
+        for c in wide:
             vc = self.table.filter(F.col("column_name") == c).select(
-                F.col("value").alias("__jv"), F.col("code").alias("__jc"))
-            out = out.join(vc, F.coalesce(out[q(c)], F.lit(missing)) == vc["__jv"], "left")
-            code = F.coalesce(F.col("__jc"), F.lit(self.sizes[c]))
-            out = out.withColumn(c, code.cast("string") if as_string else code.cast("int")).drop("__jv", "__jc")
+                F.concat(F.lit("value "), F.col("value")).alias("__jv"), F.col("code").alias("__jc"))
+            out = out.withColumn("__key", F.when(col(c).isNull(), F.concat(F.lit("row "), F.monotonically_increasing_id()))
+                                 .otherwise(F.concat(F.lit("value "), col(c))))
+            out = out.join(vc, F.col("__key") == F.col("__jv"), "left")
+            code = F.when(col(c).isNull(), F.lit(absent.get(c, self.sizes[c]))).otherwise(F.coalesce(F.col("__jc"), F.lit(self.sizes[c])))
+            out = out.withColumn(c, code.cast("string") if as_string else code.cast("int")).drop("__jv", "__jc", "__key")
         return out.select(*[col(c) for c in df.columns])
 
 

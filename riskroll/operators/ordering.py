@@ -46,7 +46,7 @@ def _bucket_splits(df: DataFrame, proxy: str, n_buckets: int) -> list[float]:
     probs = [i / n_buckets for i in range(1, n_buckets)]
     accuracy = max(10_000, 50 * n_buckets)
     row = df.agg(F.percentile_approx(F.col(proxy).cast("double"), probs, accuracy).alias("q")).first()
-    cuts = sorted({float(v) for v in (row["q"] or []) if v is not None and not math.isnan(v)})
+    cuts = sorted({float(v) for v in (row["q"] or []) if v is not None and math.isfinite(v)})
     return cuts
 
 
