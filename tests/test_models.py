@@ -89,6 +89,17 @@ def test_auc_of_every_round_is_exact(spark, planted):
         assert both.where("abs(probability - 1 / (1 + exp(-2 * margin))) > 1e-9").count() == 0
 
 
+def test_tasks_of_a_fit_follow_the_number_of_rows(planted, monkeypatch):
+    rows = tuning.make_folds(planted[1].filter("is_train"), "k", 3)[0].fit.repartition(8).cache()
+    tasks = []
+    fit = trees.GBTClassifier.fit
+    monkeypatch.setattr(trees.GBTClassifier, "fit", lambda self, df: tasks.append(df.rdd.getNumPartitions()) or fit(self, df))
+    trees.fit_gbt(rows, trees.BASE_PARAMS, 1)
+    monkeypatch.setattr(trees, "FIT_ROWS_PER_TASK", rows.count() // 3 + 1)
+    trees.fit_gbt(rows, trees.BASE_PARAMS, 1)
+    assert tasks == [1, 3]
+
+
 def test_importance_laws(spark, planted, scratch):
     columns, rows = planted
     model = trees.TreeModel.fit(columns, rows.filter("is_train"), trees.BASE_PARAMS, 8, f"{scratch}/model")
