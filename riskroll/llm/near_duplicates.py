@@ -41,6 +41,8 @@ WORDS = 5
 SHARE, PART = 75, 100
 #: Sizes up to this one are compared as wholes with one deletion.
 SMALL = 5
+#: Bytes of text worked on at a time; a set's signatures take many times the room of its text.
+SLICE_BYTES = 500_000
 #: Columns with the parities of a part of a set.
 PARITIES = ("parity_0", "parity_1", "parity_2", "parity_3")
 #: Times that each set is compared with one other of its segment before pairs are formed.
@@ -184,7 +186,7 @@ def measure_sets(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in text_slices(batch.column("text")):
+            for first, last, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 shingles, sizes = shingle_sets(data, offsets)
                 parities, lengths = _parities(shingles, sizes)
                 edges = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
@@ -200,7 +202,7 @@ def sign_sets(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column("text")):
+            for _, _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 shingles, sizes = shingle_sets(data, offsets)
                 ids = _set_ids(shingles, sizes)
                 once = np.zeros(len(ids), bool)
@@ -258,7 +260,7 @@ def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column("text")):
+            for _, _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 shingles, sizes = shingle_sets(data, offsets)
                 parts = np.split(shingles, np.cumsum(sizes)[:-1])
                 yield pa.RecordBatch.from_arrays(

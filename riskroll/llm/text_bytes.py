@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 #: Bytes of text worked on at a time.
 SLICE_BYTES = 2_000_000
 
+#: Powers of the hash base are kept for as many bytes as needed, rounded up to a multiple of this number.
+POWER_STEP = 1 << 18
+
 #: True for ASCII white space, the bytes 09 to 0D and 20.
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -70,7 +73,7 @@ def _power_table(n: int) -> np.ndarray:
     """Powers 0 to ``n`` of the hash base and of its inverse, modulo 2**64."""
     global _powers
     if _powers.shape[1] <= n:
-        size = max(n + 1, SLICE_BYTES + 1)
+        size = -(-(n + 1) // POWER_STEP) * POWER_STEP
         _powers = np.ones((2, size), np.uint64)
         for row, base in enumerate((_BASE, _INVERSE)):
             _powers[row, 1:] = base

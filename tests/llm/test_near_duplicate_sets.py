@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskroll.llm import near_duplicates as nd
@@ -94,3 +96,25 @@ def test_parities_reject_sets_that_share_half():
     differing = np.bitwise_count(own[:, None] ^ own[None]).sum(axis=3)[np.triu_indices(30, 1)]
     assert lengths.tolist() == [4 * parts] * 30
     assert (differing * parts * 7 <= 800).any(axis=1).mean() < 0.01
+
+
+class TaskOf:
+    """Stands for a table and hands back the function that would run in each of its tasks."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, task, schema):
+        return task
+
+
+def test_signing_many_texts_takes_little_memory():
+    # Made-up texts of 5 MB in all, which reach a task at once.
+    draw = np.random.default_rng(3)
+    texts = pa.array([" ".join(f"w{n}" for n in draw.integers(0, 5_000, 300)) for _ in range(2_800)])
+    sign = nd.sign_sets(TaskOf())
+    tracemalloc.start()
+    rows = sum(batch.num_rows for batch in sign([pa.RecordBatch.from_arrays([texts], ["text"])]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > 0 and peak < 60e6
